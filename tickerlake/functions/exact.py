@@ -8,7 +8,7 @@ for any group size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WIDE_INT = "decimal(38,0)"
@@ -19,12 +19,17 @@ def unscaled(c: Column, scale: int) -> Column:
     return (c * F.lit(10**scale)).cast(WIDE_INT)
 
 
-def div_half_away(num: Column, den: Column) -> Column:
-    """round(num / den) to an integer, half away from zero, for integers, den > 0."""
+def div_half_away(num: Column, den: Column, wide: bool = True) -> Column:
+    """round(num / den) to an integer, half away from zero, for integers, den > 0.
+
+    ``wide=False`` computes in 64-bit integers, for callers whose operands are
+    known to satisfy 2|num| + den < 2^63; otherwise decimal(38,0) is used.
+    """
+    kind = WIDE_INT if wide else "long"
     q = F.call_function(
         "div",
-        (F.lit(2) * F.abs(num) + den).cast(WIDE_INT),
-        (F.lit(2) * den).cast(WIDE_INT),
+        (F.lit(2) * F.abs(num) + den).cast(kind),
+        (F.lit(2) * den).cast(kind),
     )
     return F.signum(num).cast("int") * q
 
@@ -40,26 +45,45 @@ def ratio_rounded(num_unscaled: Column, den: Column, scale: int, out_type: str)
     return (k.cast("decimal(38,0)") / F.lit(10**scale)).cast(out_type)
 
 
-def sample_stddev_rounded(n: Column, sum_x: Column, sum_x2: Column, scale: int, out_type: str) -> Column:
-    """Sample standard deviation rounded to ``scale`` places, exactly.
+def add_sample_stddev_rounded(
+    df: DataFrame, n: str, sum_x: str, sum_x2: str, out: str, scale: int, out_type: str
+) -> DataFrame:
+    """Add ``out``: the sample standard deviation rounded to ``scale`` places, exactly.
+
+    ``sum_x`` and ``sum_x2`` are columns holding sums of the integer values
+    x * 10^scale and of their squares over ``n`` rows. With
+    N = n * sum_x2 - sum_x^2 the scaled deviation is sqrt(N / (n (n - 1))); its
+    rounded value k satisfies (2k - 1)^2 n (n - 1) <= 4N < (2k + 1)^2 n (n - 1),
+    which is checked on integers after a floating-point first guess that is
+    off by at most one. NULL when n < 2.
 
-    ``sum_x`` and ``sum_x2`` are sums of the integer values x * 10^scale and
-    their squares over ``n`` rows. With N = n * sum_x2 - sum_x^2 the scaled
-    deviation is sqrt(N / (n (n - 1))); its rounded value k satisfies
-    (2k - 1)^2 n (n - 1) <= 4N < (2k + 1)^2 n (n - 1), which is checked on
-    integers after a floating-point first guess. NULL when n < 2.
+    The steps are separate projections so that each intermediate value is
+    computed once per row.
     """
-    n_dec = n.cast(WIDE_INT)
-    big_n = (n_dec * sum_x2.cast(WIDE_INT) - sum_x.cast(WIDE_INT) * sum_x.cast(WIDE_INT)).cast(WIDE_INT)
-    m = (n_dec * (n_dec - F.lit(1))).cast(WIDE_INT)
-    guess = F.floor(F.sqrt(big_n.cast("double") / m.cast("double")) + F.lit(0.5)).cast(WIDE_INT)
-    four_n = (F.lit(4) * big_n).cast(WIDE_INT)
+    wide = WIDE_INT
+    nd = F.col(n).cast(wide)
+    staged = df.withColumns(
+        {
+            "_sd_4n": (F.lit(4) * (nd * F.col(sum_x2).cast(wide) - F.col(sum_x).cast(wide) * F.col(sum_x).cast(wide))).cast(wide),
+            "_sd_m": (nd * (nd - F.lit(1))).cast(wide),
+        }
+    )
+    staged = staged.withColumn(
+        "_sd_k0",
+        F.when(
+            F.col("_sd_m") > 0,
+            F.floor(F.sqrt(F.col("_sd_4n").cast("double") / (F.lit(4.0) * F.col("_sd_m").cast("double"))) + F.lit(0.5)),
+        ).cast(wide),
+    )
 
     def edge(k: Column) -> Column:
-        two_k = (F.lit(2) * k + F.lit(1)).cast(WIDE_INT)
-        return (two_k * two_k).cast(WIDE_INT) * m
+        two_k = (F.lit(2) * k + F.lit(1)).cast(wide)
+        return (two_k * two_k).cast(wide) * F.col("_sd_m")
 
-    up = F.when(four_n >= edge(guess), guess + F.lit(1)).otherwise(guess)
-    k = F.when((up > 0) & (four_n < edge(up - F.lit(1))), up - F.lit(1)).otherwise(up)
-    value = (k.cast("decimal(38,0)") / F.lit(10**scale)).cast(out_type)
-    return F.when(n >= 2, value)
+    k0 = F.col("_sd_k0")
+    staged = staged.withColumns(
+        {"_sd_hi": F.col("_sd_4n") >= edge(k0), "_sd_lo": (k0 > 0) & (F.col("_sd_4n") < edge(k0 - F.lit(1)))}
+    )
+    k = F.when(F.col("_sd_hi"), k0 + F.lit(1)).when(F.col("_sd_lo"), k0 - F.lit(1)).otherwise(k0)
+    value = (k.cast(wide) / F.lit(10**scale)).cast(out_type)
+    return staged.withColumn(out, F.when(F.col(n) >= 2, value)).drop("_sd_4n", "_sd_m", "_sd_k0", "_sd_hi", "_sd_lo")

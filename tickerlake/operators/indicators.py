@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from tickerlake.functions.exact import div_half_away, sample_stddev_rounded
+from tickerlake.functions.exact import add_sample_stddev_rounded, div_half_away
 from tickerlake.schemas import BAND, MEAN_2DP, PCT_2DP, RETURN, RSI, STDDEV, VOLUME_MEAN
 
 # Frame lengths, in bars, and the RSI signal bounds used by the marts.
@@ -39,46 +39,57 @@ def trailing(bars: int, symbol: str = "symbol", date: str = "date") -> WindowSpe
     return symbol_window(symbol, date).rowsBetween(-(bars - 1), Window.currentRow)
 
 
+def running(symbol: str = "symbol", date: str = "date") -> WindowSpec:
+    return symbol_window(symbol, date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _units(c: str | Column, scale: int) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return (c * F.lit(10**scale)).cast("decimal(38,0)")
 
 
-def _from_units(k: Column, scale: int, out_type) -> Column:
-    return (k.cast("decimal(38,0)") / F.lit(10**scale)).cast(out_type)
+def _price_units(c: str) -> Column:
+    """A 4-place price as a long count of 1e-4 units (exact below 10^14)."""
+    return (F.col(c) * F.lit(10**4)).cast("long")
 
 
-def daily_return_expr(close: str = "close", symbol: str = "symbol", date: str = "date") -> Column:
-    """(close - previous close) / previous close * 100 at 4 places; NULL on the first bar."""
-    c = _units(close, 4)
-    prev = F.lag(c).over(symbol_window(symbol, date))
-    k = div_half_away((c - prev) * F.lit(10**6), F.when(prev != 0, prev))
-    return _from_units(k, 4, RETURN)
+def _from_units(k: Column, scale: int, out_type) -> Column:
+    """An integer count of 10^-scale units as a decimal of ``out_type``."""
+    return (k.cast("decimal(18,0)") / F.lit(10**scale)).cast(out_type)
 
 
-def moving_mean_expr(bars: int, close: str = "close") -> Column:
-    """Mean close over a trailing frame, 2 places."""
-    w = trailing(bars)
-    s = F.sum(_units(close, 4)).over(w)
-    n = F.count(F.col(close)).over(w)
-    return _from_units(div_half_away(s, F.lit(100) * n), 2, MEAN_2DP)
+def add_trailing_sums(df: DataFrame, sums: dict[str, tuple[Column, int]]) -> DataFrame:
+    """Add, per name, the sum of an integer expression over the bar and up to
+    ``bars - 1`` preceding bars of the symbol.
 
+    Each is a running sum minus the running sum ``bars`` rows back, so a row
+    costs O(1) however long the frame is; Spark would otherwise re-aggregate
+    the whole sliding frame for every row. Exact because the values are integers.
+    """
+    run = running()
+    w = symbol_window()
+    cumulative = df.withColumns({f"_cum_{name}": F.sum(expr).over(run) for name, (expr, _) in sums.items()})
+    out = cumulative.withColumns(
+        {
+            name: F.col(f"_cum_{name}") - F.coalesce(F.lag(f"_cum_{name}", bars).over(w), F.lit(0))
+            for name, (_, bars) in sums.items()
+        }
+    )
+    return out.drop(*[f"_cum_{name}" for name in sums])
 
-def volume_mean_expr(bars: int = VOLUME_MA, volume: str = "volume") -> Column:
-    """Mean of the non-NULL volumes in a trailing frame, whole number; NULL if none."""
-    w = trailing(bars)
-    s = F.sum(F.col(volume).cast("decimal(38,0)")).over(w)
-    n = F.count(F.col(volume)).over(w)
-    return div_half_away(s, F.when(n > 0, n)).cast(VOLUME_MEAN)
 
+def frame_size(bars: int) -> Column:
+    """Bars in the trailing frame: min(position in the symbol's history, bars)."""
+    return F.least(F.row_number().over(symbol_window()), F.lit(bars))
 
-def stddev_expr(bars: int = STDDEV_BARS, close: str = "close") -> Column:
-    """Sample standard deviation of close over a trailing frame, 4 places, exact."""
-    w = trailing(bars)
-    c = _units(close, 4)
-    return sample_stddev_rounded(
-        F.count(c).over(w), F.sum(c).over(w), F.sum((c * c).cast("decimal(38,0)")).over(w), 4, STDDEV
-    )
+
+def daily_return_expr(close: str = "close", symbol: str = "symbol", date: str = "date") -> Column:
+    """(close - previous close) / previous close * 100 at 4 places; NULL on the first bar."""
+    c = _price_units(close)
+    prev = F.lag(c).over(symbol_window(symbol, date))
+    # |c - prev| < 10^12 because stored prices are below 10^8, so the long path is safe.
+    k = div_half_away((c - prev) * F.lit(10**6), F.when(prev != 0, prev), wide=False)
+    return _from_units(k, 4, RETURN)
 
 
 def add_daily_return(df: DataFrame) -> DataFrame:
@@ -86,15 +97,34 @@ def add_daily_return(df: DataFrame) -> DataFrame:
 
 
 def add_moving_averages(df: DataFrame) -> DataFrame:
-    """ma_20, ma_50, vol_ma_20 and stddev_20 (the intermediate model's statistics)."""
-    return df.withColumns(
+    """ma_20, ma_50, vol_ma_20 and stddev_20 (the intermediate model's statistics).
+
+    Means are exact: the frame sum in 1e-4 units divided by 100 times the
+    frame size, rounded half away from zero. The deviation is rounded exactly
+    from the frame's sum and sum of squares.
+    """
+    c = _price_units("close")
+    wide_c = c.cast("decimal(38,0)")
+    volume = F.col("volume").cast("decimal(38,0)")
+    sums = add_trailing_sums(
+        df.withColumns({"_n20": frame_size(MA_SHORT), "_n50": frame_size(MA_LONG)}),
+        {
+            "_s20": (c, MA_SHORT),
+            "_s50": (c, MA_LONG),
+            "_q20": ((wide_c * wide_c).cast("decimal(38,0)"), STDDEV_BARS),
+            "_v20": (F.coalesce(volume, F.lit(0).cast("decimal(38,0)")), VOLUME_MA),
+            "_vn20": (F.when(F.col("volume").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long"), VOLUME_MA),
+        },
+    )
+    means = sums.withColumns(
         {
-            "ma_20": moving_mean_expr(MA_SHORT),
-            "ma_50": moving_mean_expr(MA_LONG),
-            "vol_ma_20": volume_mean_expr(VOLUME_MA),
-            "stddev_20": stddev_expr(STDDEV_BARS),
+            "ma_20": _from_units(div_half_away(F.col("_s20"), F.lit(100) * F.col("_n20"), wide=False), 2, MEAN_2DP),
+            "ma_50": _from_units(div_half_away(F.col("_s50"), F.lit(100) * F.col("_n50"), wide=False), 2, MEAN_2DP),
+            "vol_ma_20": div_half_away(F.col("_v20"), F.when(F.col("_vn20") > 0, F.col("_vn20"))).cast(VOLUME_MEAN),
         }
     )
+    with_sd = add_sample_stddev_rounded(means, "_n20", "_s20", "_q20", "stddev_20", 4, STDDEV)
+    return with_sd.drop("_n20", "_n50", "_s20", "_s50", "_q20", "_v20", "_vn20")
 
 
 def gain_loss_exprs(ret: str = "daily_return_pct") -> tuple[Column, Column]:
@@ -113,15 +143,9 @@ def add_gain_loss(df: DataFrame) -> DataFrame:
 
 def add_gain_loss_sums(df: DataFrame, bars: int = RSI_BARS) -> DataFrame:
     """Frame sums G and L of gain and loss in 1e-4 units, and the frame size n."""
-    w = trailing(bars)
     gain, loss = gain_loss_exprs()
-    return df.withColumns(
-        {
-            "_gain_units": F.sum(_units(gain, 4)).over(w),
-            "_loss_units": F.sum(_units(loss, 4)).over(w),
-            "_rsi_bars": F.count(F.lit(1)).over(w),
-        }
-    )
+    sized = df.withColumn("_rsi_bars", frame_size(bars))
+    return add_trailing_sums(sized, {"_gain_units": (_units(gain, 4), bars), "_loss_units": (_units(loss, 4), bars)})
 
 
 def rsi_exprs(g: str = "_gain_units", l: str = "_loss_units") -> tuple[Column, Column]:
