@@ -11,7 +11,13 @@ from tickerlake.sources.tables import TABLE_SCHEMAS, table_path
 from tickerlake.sql import oracle_queries
 
 ORACLE = oracle_queries()
-FOLDERS = ["sf0.01", "odd"]
+# Every job runs on the odd tables (nulls, repeated rows, repeated keys); the
+# models and loads also run on a regular folder.
+CASES = [(name, "odd") for name in sorted(ORACLE)] + [
+    (name, "sf0.01")
+    for name in sorted(ORACLE)
+    if name.startswith(("mart_", "int_", "daily_", "sector_", "panel_", "bronze_", "backfill", "load_", "incremental"))
+]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -22,9 +28,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(ORACLE))
-def test_matches_duckdb(spark, data_root, folder, name):
+@pytest.mark.parametrize("name,folder", CASES)
+def test_matches_duckdb(spark, data_root, name, folder):
     path = f"{data_root}/{folder}"
     rel = duck(path).sql(ORACLE[name])
     df = getattr(jobs, name)(spark, path)

@@ -8,6 +8,7 @@ same indicator rows as a rebuild while recomputing only symbols with new bars.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,8 +28,11 @@ CONTEXT_BARS = MA_LONG - 1
 def publish_views(spark: SparkSession, bronze_path: str) -> DataFrame:
     """Register the staging and intermediate views over the stored table; return the intermediate view.
 
-    The staging view is SQL text over the table's path, so each read lists the
-    table again and sees its current rows; no data is copied.
+    Both views are SQL text, so every read analyses them again and lists the
+    stored table afresh: they hold no copy and see rows written later. (A view
+    made from a DataFrame would keep the file listing of the moment it was
+    made.) The intermediate text computes exactly what
+    :func:`models.int_daily_returns` computes.
     """
     spark.sql(
         f"""
@@ -41,7 +45,8 @@ def publish_views(spark: SparkSession, bronze_path: str) -> DataFrame:
         WHERE close > 0 AND high >= low AND date IS NOT NULL AND symbol IS NOT NULL
         """
     )
-    models.int_daily_returns(spark.table(STAGING_VIEW)).createOrReplaceTempView(INTERMEDIATE_VIEW)
+    body = resources.files("tickerlake.plans").joinpath("int_daily_returns_view.sql").read_text(encoding="utf-8")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {INTERMEDIATE_VIEW} AS\n" + body.replace("__STAGING__", STAGING_VIEW))
     return spark.table(INTERMEDIATE_VIEW)
 
 

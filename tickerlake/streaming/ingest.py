@@ -19,8 +19,12 @@ from tickerlake.sources.bronze import BronzeTable
 
 
 def landed_feed(spark: SparkSession, landing: str, files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
-    """A stream over the feed files landing in ``landing``, oldest first."""
-    reader = spark.readStream.schema(schemas.BAR_FEED).option("latestFirst", "false")
+    """A stream over the feed files landing in ``landing`` (and its sub-folders), oldest first."""
+    reader = (
+        spark.readStream.schema(schemas.BAR_FEED)
+        .option("latestFirst", "false")
+        .option("recursiveFileLookup", "true")
+    )
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if glob:
