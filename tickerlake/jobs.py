@@ -17,7 +17,7 @@ from tickerlake import schemas
 from tickerlake.functions.normalize import symbol_of
 from tickerlake.operators import analytics, indicators, ingest, panels, quality
 from tickerlake.plans import loads, marts, models
-from tickerlake.session import new_run_dir
+from tickerlake.session import checkpointed, new_run_dir
 from tickerlake.sources import tables, vendor
 from tickerlake.sources.bronze import BronzeTable, SnapshotTable
 from tickerlake.streaming import ingest as stream_ingest
@@ -439,7 +439,7 @@ def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     bronze.create_if_absent(initial=tables.price_history(spark, folder))
     mart = SnapshotTable(spark, f"{run}/mart_technical_indicators")
     mart.write(models.mart_technical_indicators(models.stg_stock_prices(bronze.read())))
-    before = bronze.read().select("date", "symbol").checkpoint(eager=True)
+    before = checkpointed(bronze.read().select("date", "symbol"))
     loads.daily_load(
         tables.bar_feed(spark, folder), tables.fetch_batches(spark, folder), tables.watchlist(spark, folder), bronze
     )

@@ -10,6 +10,7 @@ from tickerlake.functions.exact import div_half_away
 from tickerlake.functions.normalize import symbol_of
 from tickerlake.operators.indicators import symbol_window
 from tickerlake.operators.joins import broadcast_if_small
+from tickerlake.session import checkpointed
 
 VALUE_COLUMNS = ["open", "high", "low", "close", "volume"]
 
@@ -109,7 +110,7 @@ def trading_gaps(staged: DataFrame) -> DataFrame:
     """
     days = staged.select("date").distinct()
     numbered = days.select("date", (F.row_number().over(Window.orderBy("date")) - 1).alias("day_no"))
-    numbered = broadcast_if_small(numbered.checkpoint(eager=True))
+    numbered = broadcast_if_small(checkpointed(numbered))
     bars = staged.select("symbol", "date").join(numbered, "date")
     prev = F.lag("day_no").over(Window.partitionBy("symbol").orderBy("day_no"))
     gaps = bars.withColumn("_prev", prev).filter(F.col("day_no") - F.col("_prev") > 1)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.session import checkpointed
+
 # Largest number of rows a side may have to be shipped whole to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -30,5 +32,5 @@ def materialized_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     Used for derived sides (per-date aggregates) whose size is only known after
     computing them, so the check does not compute them twice.
     """
-    stored = df.checkpoint(eager=True)
+    stored = checkpointed(df)
     return F.broadcast(stored) if is_small(stored, max_rows) else stored

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins and partition
 # counts at run time, and splits skewed join partitions.
@@ -56,3 +56,9 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder under the shared root for one run's tables."""
     return f"{shared_root(spark)}/tickerlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder, setting it on the context if needed."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=eager)

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from tickerlake import schemas
 from tickerlake.operators.joins import broadcast_if_small
+from tickerlake.session import checkpointed
 from tickerlake.sources.files import list_dirs, path_exists, write_marker
 
 PARTITION_COLUMN = "month"
@@ -109,7 +110,7 @@ class BronzeTable:
         stored = self._stored_keys_for(first)
         new = first.join(stored, KEY, "left_anti")
         staged = new.withColumn("loaded_at", loaded_at if loaded_at is not None else F.current_timestamp())
-        staged = staged.select(BRONZE_COLUMNS).checkpoint(eager=True)
+        staged = checkpointed(staged.select(BRONZE_COLUMNS))
         n = staged.count()
         if n:
             self._write(staged, mode="append")

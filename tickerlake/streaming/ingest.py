@@ -18,7 +18,13 @@ from tickerlake.operators.joins import broadcast_if_small
 from tickerlake.sources.bronze import BronzeTable
 
 
-def landed_feed(spark: SparkSession, landing: str, files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+# Files per micro-batch by default, so a backlog of landed files is taken in bounded steps.
+FILES_PER_TRIGGER = 1000
+
+
+def landed_feed(
+    spark: SparkSession, landing: str, files_per_trigger: int | None = FILES_PER_TRIGGER, glob: str | None = None
+) -> DataFrame:
     """A stream over the feed files landing in ``landing`` (and its sub-folders), oldest first."""
     reader = (
         spark.readStream.schema(schemas.BAR_FEED)
@@ -38,7 +44,7 @@ def incremental_ingest(
     watchlist: DataFrame,
     bronze: BronzeTable,
     checkpoint: str,
-    files_per_trigger: int | None = None,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
     glob: str | None = None,
 ) -> int:
     """Take every file landed so far into ``bronze`` once, then stop. Returns rows written.

@@ -14,7 +14,7 @@ from tickerlake import schemas
 from tickerlake.operators import ingest, quality
 from tickerlake.operators.joins import broadcast_if_small
 from tickerlake.sources.bronze import SnapshotTable
-from tickerlake.streaming.ingest import landed_feed
+from tickerlake.streaming.ingest import FILES_PER_TRIGGER, landed_feed
 
 
 def _run_complete(agg: DataFrame, sink: SnapshotTable, checkpoint: str) -> None:
@@ -33,7 +33,7 @@ def _run_complete(agg: DataFrame, sink: SnapshotTable, checkpoint: str) -> None:
         raise query.exception()
 
 
-def dq_monitor(spark: SparkSession, landing: str, sink: SnapshotTable, checkpoint: str, files_per_trigger=None, glob=None) -> DataFrame:
+def dq_monitor(spark: SparkSession, landing: str, sink: SnapshotTable, checkpoint: str, files_per_trigger=FILES_PER_TRIGGER, glob=None) -> DataFrame:
     """Running rows, bad rows and late rows per landing day; returns the latest result.
 
     State holds one row per landing day.
@@ -44,7 +44,7 @@ def dq_monitor(spark: SparkSession, landing: str, sink: SnapshotTable, checkpoin
 
 
 def latest_bar_monitor(
-    spark: SparkSession, landing: str, watchlist: DataFrame, sink: SnapshotTable, checkpoint: str, files_per_trigger=None, glob=None
+    spark: SparkSession, landing: str, watchlist: DataFrame, sink: SnapshotTable, checkpoint: str, files_per_trigger=FILES_PER_TRIGGER, glob=None
 ) -> DataFrame:
     """Each listed symbol's newest delivered date and that date's first-delivered close.
 
