@@ -81,3 +81,48 @@ def test_backfill_gate_failure_writes_nothing(spark):
     ok = spark.createDataFrame([(bar_time(day), [entry("A.NS", 100.0)])], schemas.WIDE_DOWNLOAD)
     report = loads.backfill_load(ok, watch, bronze)
     assert (report.batch_rows, report.batch_symbols, report.written, report.table_rows) == (1, 1, 1, 1)
+
+
+def _series(spark, values, volumes=None):
+    rows = []
+    for i, v in enumerate(values):
+        p = D(str(v))
+        vol = None if volumes is None else volumes[i]
+        rows.append((dt.date(2021, 1, 4) + dt.timedelta(days=i), "S", p, p, p, p, vol))
+    return spark.createDataFrame(rows, schemas.STAGED)
+
+
+@pytest.mark.parametrize("bars", [1, 2, 3, 5, 7])
+def test_trailing_extremes_match_brute_force(spark, bars):
+    # Invented closes with repeats, runs and jumps.
+    values = [5, 3, 3, 9, 1, 4, 4, 8, 2, 7, 7, 7, 0.5, 6, 11, 2, 3, 10, 1, 1, 4]
+    staged = _series(spark, values)
+    got = indicators.add_trailing_extremes(staged, "close", bars, "hi", "lo").orderBy("date").collect()
+    for i, r in enumerate(got):
+        frame = [D(str(v)) for v in values[max(0, i - bars + 1): i + 1]]
+        assert (r["hi"], r["lo"]) == (max(frame), min(frame)), i
+
+
+def test_range_52_week_percentages(spark):
+    staged = _series(spark, [100, 120, 90, 110])
+    got = [(r["high_52w"], r["low_52w"], r["pct_below_high"], r["pct_above_low"])
+           for r in indicators.range_52_week(staged, bars=3).orderBy("date").collect()]
+    assert got[3] == (D("120.0000"), D("90.0000"), D("8.33"), D("22.22"))
+    assert got[0] == (D("100.0000"), D("100.0000"), D("0.00"), D("0.00"))
+
+
+def test_volume_spikes_match_brute_force(spark):
+    volumes = [10, 12, None, 11, 40, 9, 10, 300, None, 10, 31, 0, 10]
+    staged = _series(spark, [1] * len(volumes), volumes)
+    got = {r["date"]: (r["prior_vol_ma_20"], r["volume_ratio"]) for r in indicators.volume_spikes(staged, bars=3).collect()}
+    expected = {}
+    for i, v in enumerate(volumes):
+        prior = [x for x in volumes[max(0, i - 3): i] if x is not None]
+        if v is None or not prior or sum(prior) <= 0:
+            continue
+        if v * len(prior) >= 3 * sum(prior):
+            expected[dt.date(2021, 1, 4) + dt.timedelta(days=i)] = (
+                D(int((2 * sum(prior) + len(prior)) // (2 * len(prior)))),
+                (D(100 * v * len(prior) * 2 + sum(prior)) // D(2 * sum(prior))) / D(100),
+            )
+    assert got == expected

@@ -475,3 +475,14 @@ def streaming_latest_bar(spark: SparkSession, folder: str) -> DataFrame:
     return monitors.latest_bar_monitor(
         spark, folder, tables.watchlist(spark, folder), sink, f"{run}/_checkpoint", glob="bar_feed.parquet"
     )
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def range_52_week(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.range_52_week(staged(spark, folder))
+
+
+def volume_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.volume_spikes(staged(spark, folder))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from tickerlake.functions.exact import add_sample_stddev_rounded, div_half_away
-from tickerlake.schemas import BAND, MEAN_2DP, PCT_2DP, RETURN, RSI, STDDEV, VOLUME_MEAN
+from tickerlake.schemas import BAND, MEAN_2DP, PCT_2DP, PRICE, RETURN, RSI, STDDEV, VOLUME_MEAN
 
 # Frame lengths, in bars, and the RSI signal bounds used by the marts.
 MA_SHORT = 20
@@ -266,3 +266,85 @@ def macd(staged: DataFrame) -> DataFrame:
         )
 
     return staged.select("date", "symbol", "close").groupBy("symbol").applyInPandas(per_symbol, schema=MACD_SCHEMA)
+
+
+# Trading days in a year, for the 52-week range, and the volume multiple that counts as a spike.
+YEAR_BARS = 252
+SPIKE_MULTIPLE = 3
+
+
+def add_trailing_extremes(df: DataFrame, value: str, bars: int, high: str, low: str) -> DataFrame:
+    """Max and min of ``value`` over the bar and up to ``bars - 1`` preceding bars.
+
+    Uses the van Herk / Gil-Werman decomposition so each row costs O(1): cut
+    each symbol's bars into blocks of ``bars`` rows; the frame ending at row t
+    is the tail of one block (a backward running extreme, read ``bars - 1``
+    rows back with ``lag``) plus the head of the next (a forward running
+    extreme). Spark would otherwise rescan the whole sliding frame per row.
+    """
+    w = symbol_window()
+    numbered = df.withColumn("_pos", F.row_number().over(w) - 1)
+    blocked = numbered.withColumn("_blk", F.floor(F.col("_pos") / F.lit(bars)))
+    fwd = Window.partitionBy("symbol", "_blk").orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bwd = Window.partitionBy("symbol", "_blk").orderBy("_pos").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    runs = blocked.withColumns(
+        {
+            "_fmax": F.max(value).over(fwd),
+            "_fmin": F.min(value).over(fwd),
+            "_bmax": F.max(value).over(bwd),
+            "_bmin": F.min(value).over(bwd),
+        }
+    )
+    back = bars - 1
+    start_max = F.lag("_bmax", back).over(w)
+    start_min = F.lag("_bmin", back).over(w)
+    # When the frame lies in one block (or the symbol has fewer rows), the forward extreme covers it.
+    in_one = (F.col("_pos") < F.lit(back)) | (F.pmod(F.col("_pos"), F.lit(bars)) == F.lit(back))
+    out = runs.withColumns(
+        {
+            high: F.when(in_one, F.col("_fmax")).otherwise(F.greatest(start_max, F.col("_fmax"))),
+            low: F.when(in_one, F.col("_fmin")).otherwise(F.least(start_min, F.col("_fmin"))),
+        }
+    )
+    return out.drop("_pos", "_blk", "_fmax", "_fmin", "_bmax", "_bmin")
+
+
+def range_52_week(staged: DataFrame, bars: int = YEAR_BARS) -> DataFrame:
+    """Each bar's highest and lowest close over the last ``bars`` bars and its
+    distance from both, in percent at 2 places (exact, half away from zero)."""
+    ranged = add_trailing_extremes(staged.select("date", "symbol", "close"), "close", bars, "high_52w", "low_52w")
+    c, hi, lo = _units("close", 4), _units("high_52w", 4), _units("low_52w", 4)
+    below = div_half_away(F.lit(10**4) * (hi - c), F.when(hi > 0, hi))
+    above = div_half_away(F.lit(10**4) * (c - lo), F.when(lo > 0, lo))
+    return ranged.select(
+        "date",
+        "symbol",
+        "close",
+        F.col("high_52w").cast(PRICE),
+        F.col("low_52w").cast(PRICE),
+        _from_units(below, 2, PCT_2DP).alias("pct_below_high"),
+        _from_units(above, 2, PCT_2DP).alias("pct_above_low"),
+    )
+
+
+def volume_spikes(staged: DataFrame, bars: int = VOLUME_MA, multiple: int = SPIKE_MULTIPLE) -> DataFrame:
+    """Bars whose volume is at least ``multiple`` times the mean volume of the
+    ``bars`` bars before them (non-NULL volumes only), compared exactly on
+    integers; the mean and the ratio are reported rounded half away from zero."""
+    volume = F.col("volume").cast("decimal(38,0)")
+    sums = add_trailing_sums(
+        staged.select("date", "symbol", "volume"),
+        {
+            "_v": (F.coalesce(volume, F.lit(0).cast("decimal(38,0)")), bars + 1),
+            "_n": (F.when(F.col("volume").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long"), bars + 1),
+        },
+    )
+    own = F.coalesce(volume, F.lit(0).cast("decimal(38,0)"))
+    own_n = F.when(F.col("volume").isNotNull(), F.lit(1)).otherwise(F.lit(0))
+    prior = sums.withColumns({"_ps": F.col("_v") - own, "_pn": F.col("_n") - own_n}).filter(
+        F.col("volume").isNotNull() & (F.col("_pn") > 0) & (F.col("_ps") > 0)
+    )
+    spikes = prior.filter(volume * F.col("_pn") >= F.lit(multiple) * F.col("_ps"))
+    mean = div_half_away(F.col("_ps"), F.col("_pn")).cast(VOLUME_MEAN)
+    ratio = _from_units(div_half_away(F.lit(100) * volume * F.col("_pn"), F.col("_ps")), 2, PCT_2DP)
+    return spikes.select("date", "symbol", "volume", mean.alias("prior_vol_ma_20"), ratio.alias("volume_ratio"))

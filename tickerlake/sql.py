@@ -53,6 +53,8 @@ SQL_FILES: dict[str, tuple[str, str]] = {
     "sector_map": ("tickerlake.sources", "sector_map.sql"),
     "streaming_dq_monitor": ("tickerlake.streaming", "landing_quality.sql"),
     "streaming_latest_bar": ("tickerlake.streaming", "latest_bar.sql"),
+    "range_52_week": ("tickerlake.operators", "range_52_week.sql"),
+    "volume_spikes": ("tickerlake.operators", "volume_spikes.sql"),
 }
 
 # Statements that only serve as building blocks of others.
