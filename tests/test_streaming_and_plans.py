@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from tests.test_loads import D1, D2, bar_time, feed_rows, fresh_bronze, watch_a
+from tests.test_indicators import series_rows
+from tests.test_loads import D1, D2, feed_rows, fresh_bronze, watch_a
 from tickerlake import jobs, schemas
 from tickerlake.plans import loads, marts, models
 from tickerlake.sources.bronze import BronzeTable, SnapshotTable
@@ -102,3 +104,22 @@ def test_sector_mart_never_shuffles_rows_by_date(spark, data_root):
     # The rows are only scanned and joined to broadcast aggregates; every exchange is an aggregation's.
     assert "SortMergeJoin" not in plan
     assert plan.count("BroadcastHashJoin") >= 3
+
+
+def test_incremental_refresh_patches_only_changed_symbols(spark):
+    rows = series_rows()
+    staged = spark.createDataFrame(rows, schemas.STAGED)
+    mart = SnapshotTable(spark, tempfile.mkdtemp(prefix="inc-") + "/mart")
+    base = mart.write(models.mart_technical_indicators(staged))
+    # Two invented new bars for one series, the first dated inside its history.
+    extra = [(dt.date(2020, 1, 8), "up", *[D("150")] * 4, 1000), (dt.date(2020, 12, 1), "up", *[D("170")] * 4, 1000)]
+    loaded = spark.createDataFrame(rows + extra, schemas.STAGED)
+    new_keys = spark.createDataFrame([(d, s) for d, s, *_ in extra], "date date, symbol string")
+    refreshed = marts.incremental_refresh(mart, loaded, new_keys)
+    full = models.mart_technical_indicators(loaded)
+    assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, full.collect()))
+    patch = mart.current_path()
+    assert patch != base
+    written = spark.read.parquet(f"{patch}/rows")
+    assert written.select("symbol").distinct().collect() == [("up",)]
+    assert written.filter(F.col("date") < F.lit(dt.date(2020, 1, 8))).count() == 0

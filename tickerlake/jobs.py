@@ -445,9 +445,7 @@ def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
     loaded = bronze.read()
     new_keys = loaded.select("date", "symbol").join(before, ["date", "symbol"], "left_anti")
-    refreshed = marts.incremental_refresh(mart.read(), models.stg_stock_prices(loaded), new_keys)
-    mart.write(refreshed)
-    return mart.read().select(schemas.INDICATOR_COLUMNS)
+    return marts.incremental_refresh(mart, models.stg_stock_prices(loaded), new_keys)
 
 
 # ---------------------------------------------------------------- streaming

@@ -88,32 +88,38 @@ def refresh_marts(spark: SparkSession, bronze_path: str, sector_map: DataFrame,
     return tables.read_sectors()
 
 
-def incremental_refresh(old_mart: DataFrame, staged: DataFrame, new_keys: DataFrame) -> DataFrame:
-    """The indicator mart after a load, recomputing only what the new bars can change.
-
-    A row depends on its symbol's bar and at most the 49 bars before it. For
-    each symbol with new staged bars, the bars from its first new bar on and
-    the 49 bars before it (a per-symbol top-k, limited before the shuffle) are
-    recomputed; every other row is taken from the old mart unchanged.
+def changed_rows(staged: DataFrame, new_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What new bars change in the indicator mart: ``(rows, replaced)``.
+
+    ``replaced`` lists each symbol with new staged bars and its first new
+    date; ``rows`` are that symbol's indicator rows from that date on. A row
+    depends on its own bar and at most the 49 bars before it, so only those
+    bars are recomputed: the per-symbol top 49 before the first new bar (Spark
+    limits each group before the shuffle) and every bar from it on.
     """
     new_staged = staged.join(new_keys.select("date", "symbol"), ["date", "symbol"], "left_semi")
-    first_new = new_staged.groupBy("symbol").agg(F.min("date").alias("_first_new"))
-    first_new = broadcast_if_small(first_new)
-
+    first_new = broadcast_if_small(new_staged.groupBy("symbol").agg(F.min("date").alias("from_date")))
     marked = staged.join(first_new, "symbol")
-    before = marked.filter(F.col("date") < F.col("_first_new"))
+    before = marked.filter(F.col("date") < F.col("from_date"))
     recent = F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("date").desc()))
     context = before.withColumn("_rn", recent).filter(F.col("_rn") <= CONTEXT_BARS).drop("_rn")
-    span = context.unionByName(marked.filter(F.col("date") >= F.col("_first_new")))
-    recomputed = (
-        models.mart_technical_indicators(span.drop("_first_new"))
+    span = context.unionByName(marked.filter(F.col("date") >= F.col("from_date")))
+    rows = (
+        models.mart_technical_indicators(span.drop("from_date"))
         .join(first_new, "symbol")
-        .filter(F.col("date") >= F.col("_first_new"))
-        .select(schemas.INDICATOR_COLUMNS)
-    )
-    kept = (
-        old_mart.join(first_new, "symbol", "left")
-        .filter(F.col("_first_new").isNull() | (F.col("date") < F.col("_first_new")))
+        .filter(F.col("date") >= F.col("from_date"))
         .select(schemas.INDICATOR_COLUMNS)
     )
-    return kept.unionByName(recomputed)
+    return rows, first_new
+
+
+def incremental_refresh(mart: SnapshotTable, staged: DataFrame, new_keys: DataFrame) -> DataFrame:
+    """Patch the stored indicator mart with the rows new bars change; return the mart.
+
+    Only symbols with new bars are rewritten, from their first new bar on; all
+    other stored rows stay where they are. The result equals a full rebuild
+    over the loaded table.
+    """
+    rows, replaced = changed_rows(staged, new_keys)
+    mart.write_patch(rows, replaced)
+    return mart.read().select(schemas.INDICATOR_COLUMNS)

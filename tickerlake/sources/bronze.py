@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tickerlake import schemas
 from tickerlake.operators.joins import broadcast_if_small
 from tickerlake.session import checkpointed
-from tickerlake.sources.files import list_dirs, path_exists, write_marker
+from tickerlake.sources.files import list_dirs, path_exists, read_text, write_marker
 
 PARTITION_COLUMN = "month"
 BRONZE_COLUMNS = [f.name for f in schemas.BRONZE.fields]
@@ -121,9 +121,17 @@ class BronzeTable:
 
 
 class SnapshotTable:
-    """A table replaced whole on each write; readers see the newest complete snapshot."""
+    """A table replaced whole on each write; readers see the newest complete snapshot.
+
+    A snapshot is either full (its own rows) or a patch: new rows for some
+    symbols from a date on, layered over the snapshot before it. Reading a
+    patch takes the base's rows except those replaced, plus the patch's rows,
+    so a refresh rewrites only what changed and leaves every other stored row
+    untouched. Nothing is ever deleted; a full write starts a new chain.
+    """
 
     MARK = "_COMPLETE"
+    BASE = "_BASE"
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
@@ -138,10 +146,12 @@ class SnapshotTable:
         snaps = self._snapshots()
         return f"{self.path}/{snaps[-1]}" if snaps else None
 
+    def _new_target(self) -> str:
+        return f"{self.path}/snapshot={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
     def write(self, df: DataFrame) -> str:
-        """Write ``df`` as a new snapshot and mark it complete. Returns its folder."""
-        name = f"snapshot={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.path}/{name}"
+        """Write ``df`` as a new full snapshot and mark it complete. Returns its folder."""
+        target = self._new_target()
         writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
@@ -149,11 +159,35 @@ class SnapshotTable:
         write_marker(self.spark, f"{target}/{self.MARK}")
         return target
 
+    def write_patch(self, rows: DataFrame, replaced: DataFrame, key: str = "symbol", since: str = "from_date") -> str:
+        """Layer ``rows`` over the current snapshot, replacing its rows whose ``key``
+        is listed in ``replaced`` and whose date is on or after that row's ``since``."""
+        base = self.current_path()
+        if base is None:
+            raise FileNotFoundError(f"no complete snapshot under {self.path} to patch")
+        target = self._new_target()
+        rows.write.mode("errorifexists").parquet(f"{target}/rows")
+        replaced.select(key, since).write.mode("errorifexists").parquet(f"{target}/replaced")
+        write_marker(self.spark, f"{target}/{self.BASE}", base.rsplit("/", 1)[-1])
+        write_marker(self.spark, f"{target}/{self.MARK}")
+        return target
+
+    def _read_at(self, folder: str, schema: T.StructType | None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        if not path_exists(self.spark, f"{folder}/{self.BASE}"):
+            return reader.parquet(folder)
+        base = self._read_at(f"{self.path}/{read_text(self.spark, f'{folder}/{self.BASE}').strip()}", schema)
+        replaced = broadcast_if_small(self.spark.read.parquet(f"{folder}/replaced"))
+        cols = base.columns
+        kept = (
+            base.join(replaced.withColumnRenamed("symbol", "_k"), base["symbol"] == F.col("_k"), "left")
+            .filter(F.col("from_date").isNull() | (F.col("date") < F.col("from_date")))
+            .select(cols)
+        )
+        return kept.unionByName(reader.parquet(f"{folder}/rows").select(cols))
+
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         current = self.current_path()
         if current is None:
             raise FileNotFoundError(f"no complete snapshot under {self.path}")
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(current)
+        return self._read_at(current, schema)
