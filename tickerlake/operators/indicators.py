@@ -123,8 +123,21 @@ def add_moving_averages(df: DataFrame) -> DataFrame:
             "vol_ma_20": div_half_away(F.col("_v20"), F.when(F.col("_vn20") > 0, F.col("_vn20"))).cast(VOLUME_MEAN),
         }
     )
-    with_sd = add_sample_stddev_rounded(means, "_n20", "_s20", "_q20", "stddev_20", 4, STDDEV)
-    return with_sd.drop("_n20", "_n50", "_s20", "_s50", "_q20", "_v20", "_vn20")
+    with_sd = add_sample_stddev_rounded(means, "_n20", "_s20", "_q20", "_sd", 4, STDDEV)
+    with_sd = with_sd.withColumn("stddev_20", computed_once("_sd"))
+    return with_sd.drop("_sd", "_n20", "_n50", "_s20", "_s50", "_q20", "_v20", "_vn20")
+
+
+def computed_once(c: str) -> Column:
+    """The value of column ``c`` passed through a one-row window frame.
+
+    The optimizer inlines projected expressions into later filters and
+    projections; for the multi-step exact deviation that would repeat the whole
+    computation several times per row. As the output of a window operator on
+    the same partitioning and order (no extra shuffle or sort), the value is
+    computed once and later operators read it as a plain column.
+    """
+    return F.first(F.col(c)).over(symbol_window().rowsBetween(Window.currentRow, Window.currentRow))
 
 
 def gain_loss_exprs(ret: str = "daily_return_pct") -> tuple[Column, Column]:
