@@ -332,8 +332,7 @@ def daily_return_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def panel_rsi_signals(spark: SparkSession, folder: str) -> DataFrame:
     bars = staged(spark, folder)
-    as_of = panels.latest_date(bars)
-    return panels.rsi_signals(models.mart_technical_indicators(bars), as_of)
+    return panels.rsi_signals_from_bars(bars, panels.latest_date(bars), models.mart_technical_indicators)
 
 
 def panel_sector_performance(spark: SparkSession, folder: str) -> DataFrame:

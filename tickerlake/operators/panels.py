@@ -51,10 +51,36 @@ def latest_per_symbol(df: DataFrame, as_of: dt.date | None = None, columns: list
     return df.groupBy("symbol").agg(best).select("symbol", *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
+RSI_PANEL_COLUMNS = ["date", "close", "rsi_14", "rsi_signal", "trend_signal", "ma_20", "ma_50"]
+# An indicator row depends on its bar and at most this many bars before it.
+CONTEXT_BARS = 49
+
+
 def rsi_signals(mart: DataFrame, as_of: dt.date | None) -> DataFrame:
-    """Each stock's RSI, signals and averages from its latest bar up to ``as_of``."""
-    cols = ["date", "close", "rsi_14", "rsi_signal", "trend_signal", "ma_20", "ma_50"]
-    return latest_per_symbol(mart, as_of, cols).select("symbol", *cols)
+    """Each stock's RSI, signals and averages from its latest mart row up to ``as_of``."""
+    return latest_per_symbol(mart, as_of, RSI_PANEL_COLUMNS).select("symbol", *RSI_PANEL_COLUMNS)
+
+
+def recent_bars(staged: DataFrame, as_of: dt.date | None, bars: int = CONTEXT_BARS + 1) -> DataFrame:
+    """Each symbol's last ``bars`` staged bars up to ``as_of``.
+
+    Written as ``row_number() <= bars``, which Spark turns into a per-partition
+    limit before the shuffle, so only that many rows per symbol move.
+    """
+    if as_of is not None:
+        staged = staged.filter(F.col("date") <= F.lit(as_of))
+    rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("date").desc()))
+    return staged.withColumn("_recent", rank).filter(F.col("_recent") <= bars).drop("_recent")
+
+
+def rsi_signals_from_bars(staged: DataFrame, as_of: dt.date | None, mart_of) -> DataFrame:
+    """The RSI panel computed from each symbol's last 50 bars only.
+
+    The latest row's indicators need just the 49 bars before it, so this equals
+    reading the full mart while computing windows over 50 rows per symbol.
+    ``mart_of`` builds indicator rows from staged bars.
+    """
+    return rsi_signals(mart_of(recent_bars(staged, as_of)), None)
 
 
 def sector_performance(returns_today: DataFrame, sectors: DataFrame) -> DataFrame:
