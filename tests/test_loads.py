@@ -13,6 +13,7 @@ from tickerlake import schemas
 from tickerlake.functions.normalize import local_date, symbol_of
 from tickerlake.operators import ingest, quality
 from tickerlake.plans import loads, models
+from tickerlake.sources import vendor
 from tickerlake.sources.bronze import BronzeTable, DuplicateKeyError
 
 UTC = dt.timezone.utc
@@ -248,3 +249,21 @@ def test_daily_load_replay_changes_nothing(spark):
     after = closes(bronze)
     assert loads.daily_load(feed, batches, watch_a(spark), bronze).written == 0
     assert closes(bronze) == after == [(D1, "A", D("100.0000")), (D2, "A", D("101.0000"))]
+
+
+def test_text_feed_sets_aside_rows_that_do_not_fit(spark):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    # Invented JSON-lines delivery: one good row, one with a price that is not a number, one without a ticker.
+    lines = [
+        '{"batch_id": 1, "ticker": "A.NS", "Date": "2024-01-01T18:30:00Z", "Open": 1.5, "High": 2.0, "Low": 1.0, '
+        '"Close": 1.8, "Volume": 10.0, "Dividends": 0.0, "Stock_Splits": 0.0, "received_at": "2024-01-03T10:00:00Z"}',
+        '{"batch_id": 1, "ticker": "B.NS", "Date": "2024-01-01T18:30:00Z", "Open": "n/a", "High": 2.0, "Low": 1.0, '
+        '"Close": 1.8, "Volume": 10.0, "Dividends": 0.0, "Stock_Splits": 0.0, "received_at": "2024-01-03T10:00:00Z"}',
+        '{"batch_id": 1, "Date": "2024-01-01T18:30:00Z", "Open": 1.5, "High": 2.0, "Low": 1.0, '
+        '"Close": 1.8, "Volume": 10.0, "Dividends": 0.0, "Stock_Splits": 0.0, "received_at": "2024-01-03T10:00:00Z"}',
+    ]
+    with open(f"{folder}/part-0.json", "w") as out:
+        out.write("\n".join(lines) + "\n")
+    scanned = vendor.scan_feed(spark, folder, fmt="json")
+    assert [r["ticker"] for r in scanned.rows.collect()] == ["A.NS"]
+    assert sorted(r["reason"] for r in scanned.rejected.collect()) == ["malformed", "missing_required"]

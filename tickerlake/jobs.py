@@ -42,10 +42,11 @@ def intermediate_rows(spark: SparkSession, folder: str) -> DataFrame:
     return models.int_daily_returns(staged(spark, folder))
 
 
-def _working_bronze(spark: SparkSession, folder: str, label: str) -> BronzeTable:
-    """A writable stored table starting from the folder's ``price_history`` rows."""
-    bronze = BronzeTable(spark, f"{new_run_dir(spark, label)}/price_history")
-    bronze.create_if_absent(initial=tables.price_history(spark, folder))
+def _working_bronze(spark: SparkSession, folder: str, label: str, run: str | None = None) -> BronzeTable:
+    """A writable stored table extending the folder's read-only ``price_history``."""
+    root = run or new_run_dir(spark, label)
+    bronze = BronzeTable(spark, f"{root}/price_history", base=tables.table_path(folder, "price_history"))
+    bronze.create_if_absent()
     return bronze
 
 
@@ -422,8 +423,7 @@ def daily_load(spark: SparkSession, folder: str) -> DataFrame:
 def load_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Daily load, then both marts rebuilt in full; returns the indicator mart."""
     run = new_run_dir(spark, "daily-run")
-    bronze = BronzeTable(spark, f"{run}/price_history")
-    bronze.create_if_absent(initial=tables.price_history(spark, folder))
+    bronze = _working_bronze(spark, folder, "daily-run", run)
     loads.daily_load(
         tables.bar_feed(spark, folder), tables.fetch_batches(spark, folder), tables.watchlist(spark, folder), bronze
     )
@@ -434,8 +434,7 @@ def load_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build the mart, run the daily load, then refresh only what the new bars change."""
     run = new_run_dir(spark, "incremental")
-    bronze = BronzeTable(spark, f"{run}/price_history")
-    bronze.create_if_absent(initial=tables.price_history(spark, folder))
+    bronze = _working_bronze(spark, folder, "incremental", run)
     mart = SnapshotTable(spark, f"{run}/mart_technical_indicators")
     mart.write(models.mart_technical_indicators(models.stg_stock_prices(bronze.read())))
     before = checkpointed(bronze.read().select("date", "symbol"))
@@ -452,8 +451,7 @@ def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream-ingest")
-    bronze = BronzeTable(spark, f"{run}/price_history")
-    bronze.create_if_absent(initial=tables.price_history(spark, folder))
+    bronze = _working_bronze(spark, folder, "stream-ingest", run)
     stream_ingest.incremental_ingest(
         spark, folder, tables.watchlist(spark, folder), bronze, f"{run}/_checkpoint", glob="bar_feed.parquet"
     )

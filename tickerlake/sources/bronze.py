@@ -39,11 +39,19 @@ def month_of(date_col: str = "date"):
 
 
 class BronzeTable:
-    """A month-partitioned Parquet table of stored bars at ``path``."""
+    """A month-partitioned Parquet table of stored bars at ``path``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``base`` optionally names an existing, read-only store (any Parquet layout
+    with the bronze columns) that the table extends: reads return the base's
+    rows plus the rows written here, key checks look at both, and writes only
+    ever go to ``path``. A load can so start from a large existing store
+    without copying it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, base: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.base = base
 
     @property
     def schema(self) -> T.StructType:
@@ -55,8 +63,7 @@ class BronzeTable:
     def create_if_absent(self, initial: DataFrame | None = None) -> bool:
         """Create the table if it does not exist; never touch an existing one.
 
-        ``initial`` optionally gives the rows a new table starts with (for
-        example an existing store being moved into this location). Returns
+        ``initial`` optionally gives the rows a new table starts with. Returns
         True when the table was created.
         """
         if self.exists():
@@ -65,9 +72,19 @@ class BronzeTable:
         self._write(rows.select(BRONZE_COLUMNS), mode="errorifexists")
         return True
 
+    def _own(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def _base(self) -> DataFrame | None:
+        if self.base is None:
+            return None
+        return self.spark.read.schema(schemas.BRONZE).parquet(self.base)
+
     def read(self) -> DataFrame:
         """Every stored row with the bronze columns (the partition column left out)."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(BRONZE_COLUMNS)
+        own = self._own().select(BRONZE_COLUMNS)
+        base = self._base()
+        return own if base is None else base.select(BRONZE_COLUMNS).unionByName(own)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         (
@@ -79,10 +96,18 @@ class BronzeTable:
         )
 
     def _stored_keys_for(self, batch: DataFrame) -> DataFrame:
-        """Stored keys in the months the batch touches, found by partition pruning."""
+        """Stored keys in the months the batch touches: partition pruning on this
+        table, a pushed-down date range on the base."""
+        span = batch.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+        if span["lo"] is None:
+            return self.spark.createDataFrame([], "date date, symbol string")
         months = [r[0] for r in batch.select(month_of().alias("m")).distinct().collect()]
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
-        return stored.filter(F.col(PARTITION_COLUMN).isin(months)).select(KEY)
+        keys = self._own().filter(F.col(PARTITION_COLUMN).isin(months)).select(KEY)
+        base = self._base()
+        if base is not None:
+            in_span = (F.col("date") >= F.lit(span["lo"])) & (F.col("date") <= F.lit(span["hi"]))
+            keys = base.filter(in_span).select(KEY).unionByName(keys)
+        return keys
 
     def append(self, batch: DataFrame, loaded_at=None) -> int:
         """Strict append: fail, writing nothing, if any key repeats or is stored.
