@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 WIDE_INT = "decimal(38,0)"
 
 
-def unscaled(c: Column, scale: int) -> Column:
-    """Integer value of a decimal with at most ``scale`` fraction digits."""
-    return (c * F.lit(10**scale)).cast(WIDE_INT)
-
-
 def div_half_away(num: Column, den: Column, wide: bool = True) -> Column:
     """round(num / den) to an integer, half away from zero, for integers, den > 0.
 
@@ -34,17 +29,6 @@ def div_half_away(num: Column, den: Column, wide: bool = True) -> Column:
     return F.signum(num).cast("int") * q
 
 
-def ratio_rounded(num_unscaled: Column, den: Column, scale: int, out_type: str) -> Column:
-    """(num_unscaled / 10^scale) / den rounded to ``scale`` places, as ``out_type``.
-
-    ``num_unscaled`` and ``den`` are integers and ``den`` is positive; NULL
-    when ``den`` is NULL or 0.
-    """
-    den = F.when(den > 0, den)
-    k = div_half_away(num_unscaled, den)
-    return (k.cast("decimal(38,0)") / F.lit(10**scale)).cast(out_type)
-
-
 def add_sample_stddev_rounded(
     df: DataFrame, n: str, sum_x: str, sum_x2: str, out: str, scale: int, out_type: str
 ) -> DataFrame:

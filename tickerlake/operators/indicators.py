@@ -34,11 +34,6 @@ def symbol_window(symbol: str = "symbol", date: str = "date") -> WindowSpec:
     return Window.partitionBy(symbol).orderBy(date)
 
 
-def trailing(bars: int, symbol: str = "symbol", date: str = "date") -> WindowSpec:
-    """The bar itself and up to ``bars - 1`` preceding bars of the same symbol."""
-    return symbol_window(symbol, date).rowsBetween(-(bars - 1), Window.currentRow)
-
-
 def running(symbol: str = "symbol", date: str = "date") -> WindowSpec:
     return symbol_window(symbol, date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
