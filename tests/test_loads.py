@@ -14,7 +14,7 @@ from tickerlake.functions.normalize import local_date, symbol_of
 from tickerlake.operators import ingest, quality
 from tickerlake.plans import loads, models
 from tickerlake.sources import vendor
-from tickerlake.sources.bronze import BronzeTable, DuplicateKeyError
+from tickerlake.sources.bronze import BronzeTable, DuplicateKeyError, SnapshotTable
 
 UTC = dt.timezone.utc
 NAN = float("nan")
@@ -267,3 +267,18 @@ def test_text_feed_sets_aside_rows_that_do_not_fit(spark):
     scanned = vendor.scan_feed(spark, folder, fmt="json")
     assert [r["ticker"] for r in scanned.rows.collect()] == ["A.NS"]
     assert sorted(r["reason"] for r in scanned.rejected.collect()) == ["malformed", "missing_required"]
+
+
+def test_quarantined_load_sets_aside_bad_rows_and_loads_clean_ones(spark):
+    bronze = fresh_bronze(spark)
+    feed = feed_rows(
+        spark,
+        [
+            (1, "A.NS", D1, 100.0, 90.0, 95.0, 92.0, 1.0, 0),
+            (1, "A.NS", D2, 100.0, 105.0, 95.0, 102.0, 1.0, 0),
+        ],
+    )
+    q = SnapshotTable(spark, tempfile.mkdtemp(prefix="quarantine-") + "/bad")
+    report = loads.quarantined_load(feed, watch_a(spark), bronze, q)
+    assert [r["reasons"] for r in q.read().collect()] == [["high_low"]]
+    assert report.written == 1 and closes(bronze) == [(D2, "A", D("102.0000"))]

@@ -215,10 +215,11 @@ def missing_tickers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Write failing rows to a quarantine table and return them as read back."""
-    bad, _clean = quality.quarantine(tables.bar_feed(spark, folder))
-    target = SnapshotTable(spark, f"{new_run_dir(spark, 'quarantine')}/bad_rows")
-    target.write(bad.select("batch_id", "ticker", "Date", "reasons"))
+    """Quarantine failing rows, load the clean ones, return the quarantine table as read back."""
+    run = new_run_dir(spark, "quarantine")
+    target = SnapshotTable(spark, f"{run}/bad_rows")
+    bronze = _working_bronze(spark, folder, "quarantine", run)
+    loads.quarantined_load(tables.bar_feed(spark, folder), tables.watchlist(spark, folder), bronze, target)
     return target.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.operators import ingest, quality
-from tickerlake.sources.bronze import BronzeTable
+from tickerlake.sources.bronze import BronzeTable, SnapshotTable
 
 # The backfill's run date and look-back, and the daily load's look-back.
 BACKFILL_AS_OF = dt.date(2024, 12, 31)
@@ -101,3 +101,14 @@ def insert_all_deliveries(feed: DataFrame, watchlist: DataFrame, bronze: BronzeT
     ingest.check_storable(normalized)
     first = ingest.first_delivery(ingest.conform(normalized))
     return bronze.insert_if_absent(first, loaded_at)
+
+
+def quarantined_load(feed: DataFrame, watchlist: DataFrame, bronze: BronzeTable, quarantine: SnapshotTable, loaded_at=None) -> LoadReport:
+    """Set failing delivered rows aside in ``quarantine`` with their reasons, then
+    insert-if-absent the clean rows of listed tickers, so one bad row never
+    holds back a batch."""
+    bad, clean = quality.quarantine(feed)
+    quarantine.write(bad.select("batch_id", "ticker", "Date", "reasons"))
+    report = LoadReport()
+    report.written = insert_all_deliveries(clean, watchlist, bronze, loaded_at=loaded_at)
+    return report
