@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.test_indicators import series_rows
 from tests.test_loads import D1, D2, feed_rows, fresh_bronze, watch_a
 from tickerlake import jobs, schemas
+from tickerlake.operators import ingest, quality
 from tickerlake.plans import loads, marts, models
 from tickerlake.sources.bronze import BronzeTable, SnapshotTable
 from tickerlake.sources.tables import table_path
@@ -123,3 +124,17 @@ def test_incremental_refresh_patches_only_changed_symbols(spark):
     written = spark.read.parquet(f"{patch}/rows")
     assert written.select("symbol").distinct().collect() == [("up",)]
     assert written.filter(F.col("date") < F.lit(dt.date(2020, 1, 8))).count() == 0
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    feed = spark.read.schema(schemas.BAR_FEED).parquet(table_path(folder, "bar_feed"))
+    first = ingest.first_delivery(ingest.conform(ingest.normalize_delivery(feed, keep=("batch_id", "received_at"))))
+    assert "partial_min" in _plan(first)
+    profile = quality.batch_profile(feed, spark.read.schema(schemas.FETCH_BATCHES).parquet(table_path(folder, "fetch_batches")))
+    assert "partial_count" in _plan(profile)
+
+
+def test_rsi_panel_limits_each_symbol_before_the_shuffle(spark, data_root):
+    plan = _plan(jobs.panel_rsi_signals(spark, f"{data_root}/sf0.01"))
+    assert "WindowGroupLimit" in plan
