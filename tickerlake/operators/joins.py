@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.session import checkpointed
-
 # Largest number of rows a side may have to be shipped whole to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
 # A side whose planned size is at most this many bytes is broadcast without counting it.
@@ -43,14 +41,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     if size is not None and size <= BROADCAST_BYTES_LIMIT:
         return F.broadcast(df)
     return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def materialized_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Compute an aggregate once, checkpointed to the shared folder, then broadcast it
-    if it is within ``max_rows``.
-
-    Used for derived sides (per-date aggregates) whose size is only known after
-    computing them, so the check does not compute them twice.
-    """
-    stored = checkpointed(df)
-    return F.broadcast(stored) if is_small(stored, max_rows) else stored

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tickerlake import schemas
 from tickerlake.functions.exact import div_half_away
 from tickerlake.operators import indicators as ind
-from tickerlake.operators.joins import broadcast_if_small, materialized_small
+from tickerlake.operators.joins import broadcast_if_small
+from tickerlake.session import checkpointed
 
 
 def stg_cast(bronze: DataFrame) -> DataFrame:
@@ -75,40 +76,64 @@ def _ret_units(ret: str = "daily_return_pct"):
     return (F.col(ret) * F.lit(10**4)).cast("decimal(38,0)")
 
 
-def sector_day_means(rows: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
+def cross_section_counts(rows: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
+    """Bars per (date, sector, return): the one aggregation that both the sector
+    mean and the market rank are derived from. Combined map-side, and far
+    smaller than the rows once many bars share a date."""
+    return rows.groupBy("date", "sector", ret).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def sector_day_means(counts: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
     """Per (date, sector): exact 4-place mean of the non-NULL returns; NULL sectors form one group."""
-    agg = rows.groupBy("date", "sector").agg(
-        F.sum(_ret_units(ret)).alias("_s"), F.count(ret).alias("_n")
+    has = F.col(ret).isNotNull()
+    agg = counts.groupBy("date", "sector").agg(
+        F.sum(F.when(has, _ret_units(ret) * F.col("_n"))).alias("_s"),
+        F.sum(F.when(has, F.col("_n"))).alias("_c"),
     )
-    mean = (div_half_away(F.col("_s"), F.when(F.col("_n") > 0, F.col("_n"))).cast("decimal(38,0)") / F.lit(10**4)).cast(schemas.RETURN)
+    mean = (div_half_away(F.col("_s"), F.when(F.col("_c") > 0, F.col("_c"))).cast("decimal(38,0)") / F.lit(10**4)).cast(schemas.RETURN)
     return agg.select(F.col("date").alias("_d"), F.col("sector").alias("_sec"), mean.alias("sector_avg_return"))
 
 
-def add_sector_avg_return(rows: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
-    """Equal-weight mean return of the row's sector on its date, joined back by a
-    null-safe key, so all unmapped symbols share one NULL-sector mean."""
-    means = materialized_small(sector_day_means(rows, ret))
-    cond = (rows["date"] == means["_d"]) & rows["sector"].eqNullSafe(means["_sec"])
-    return rows.join(means, cond, "left").drop("_d", "_sec")
+def return_ranks(counts: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
+    """Rank of each distinct return on each date: 1 + bars with a strictly greater return.
 
-
-def return_ranks(rows: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
-    """Rank of each distinct return on each date: 1 + rows with a strictly greater return.
-
-    Built from a per-(date, return) count, so the window runs over distinct
-    values, not over rows; a NULL return ranks after every non-NULL one.
+    The window runs over distinct values per date, not over rows; a NULL
+    return ranks after every non-NULL one.
     """
-    hist = rows.groupBy("date", ret).agg(F.count(F.lit(1)).alias("_n"))
+    hist = counts.groupBy("date", ret).agg(F.sum("_n").alias("_n"))
     before = Window.partitionBy("date").orderBy(F.col(ret).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     rank = (F.lit(1) + F.coalesce(F.sum("_n").over(before), F.lit(0))).cast("bigint")
     return hist.select(F.col("date").alias("_d"), F.col(ret).alias("_r"), rank.alias("daily_return_rank"))
 
 
+def _join_means(rows: DataFrame, means: DataFrame) -> DataFrame:
+    """Join per-(date, sector) means back to the rows; broadcast when provably small."""
+    cond = (rows["date"] == means["_d"]) & rows["sector"].eqNullSafe(means["_sec"])
+    return rows.join(broadcast_if_small(means), cond, "left").drop("_d", "_sec")
+
+
+def _join_ranks(rows: DataFrame, ranks: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
+    """Join per-(date, return) ranks back to the rows; broadcast when provably small."""
+    cond = (rows["date"] == ranks["_d"]) & rows[ret].eqNullSafe(ranks["_r"])
+    return rows.join(broadcast_if_small(ranks), cond, "left").drop("_d", "_r")
+
+
+def add_sector_avg_return(rows: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
+    """Equal-weight mean return of the row's sector on its date, joined back by a
+    null-safe key, so all unmapped symbols share one NULL-sector mean."""
+    return _join_means(rows, checkpointed(sector_day_means(cross_section_counts(rows, ret), ret)))
+
+
 def add_daily_return_rank(rows: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
     """Market-wide rank per date, best first, NULLs last, ties sharing a rank."""
-    ranks = materialized_small(return_ranks(rows, ret))
-    cond = (rows["date"] == ranks["_d"]) & rows[ret].eqNullSafe(ranks["_r"])
-    return rows.join(ranks, cond, "left").drop("_d", "_r")
+    counts = rows.withColumn("sector", F.lit(None).cast("string")) if "sector" not in rows.columns else rows
+    return _join_ranks(rows, checkpointed(return_ranks(cross_section_counts(counts, ret), ret)), ret)
+
+
+def add_cross_section(rows: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
+    """Both the sector mean and the market rank from one checkpointed aggregation of the rows."""
+    counts = checkpointed(cross_section_counts(rows, ret))
+    return _join_ranks(_join_means(rows, sector_day_means(counts, ret)), return_ranks(counts, ret), ret)
 
 
 def mart_sector_performance(indicators: DataFrame, sectors: DataFrame) -> DataFrame:
@@ -120,4 +145,4 @@ def mart_sector_performance(indicators: DataFrame, sectors: DataFrame) -> DataFr
         ),
         sectors,
     )
-    return rows.transform(add_sector_avg_return).transform(add_daily_return_rank).select(schemas.SECTOR_MART_COLUMNS)
+    return add_cross_section(rows).select(schemas.SECTOR_MART_COLUMNS)
