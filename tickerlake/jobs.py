@@ -482,3 +482,8 @@ def range_52_week(spark: SparkSession, folder: str) -> DataFrame:
 
 def volume_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.volume_spikes(staged(spark, folder))
+
+
+def sector_rotation(spark: SparkSession, folder: str) -> DataFrame:
+    rows = indicators.add_daily_return(staged(spark, folder)).select("date", "symbol", "daily_return_pct")
+    return analytics.sector_rotation(rows, tables.sector_map(spark, folder))

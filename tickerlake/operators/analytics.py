@@ -153,3 +153,24 @@ def correction_audit(normalized: DataFrame, stored: DataFrame) -> DataFrame:
         F.col("_s_close").cast(schemas.PRICE).alias("stored_close"),
         F.col("_v.close").cast(schemas.PRICE).alias("delivered_close"),
     )
+
+
+def sector_rotation(returns: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Per calendar month and sector: bars, exact 4-place mean daily return, and
+    the sector's rank among the month's sectors (best first, ties share a rank,
+    NULL means last). Unmapped symbols form one NULL sector.
+
+    One aggregation per (month, sector), combined map-side; the rank window then
+    runs over at most one row per sector and month.
+    """
+    rows = returns.join(broadcast_if_small(sectors.select("symbol", "sector")), "symbol", "left")
+    r = F.col("daily_return_pct")
+    agg = rows.groupBy(F.trunc("date", "month").alias("month"), "sector").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.sum((r * F.lit(10**4)).cast("decimal(38,0)")).alias("_s"),
+        F.count(r).alias("_n"),
+    )
+    mean = (div_half_away(F.col("_s"), F.when(F.col("_n") > 0, F.col("_n"))).cast("decimal(38,0)") / F.lit(10**4)).cast(schemas.RETURN)
+    means = agg.select("month", "sector", F.col("bars").cast("bigint"), mean.alias("avg_return"))
+    rank = F.rank().over(Window.partitionBy("month").orderBy(F.col("avg_return").desc_nulls_last())).cast("bigint")
+    return means.withColumn("sector_rank", rank)

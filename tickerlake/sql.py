@@ -55,6 +55,7 @@ SQL_FILES: dict[str, tuple[str, str]] = {
     "streaming_latest_bar": ("tickerlake.streaming", "latest_bar.sql"),
     "range_52_week": ("tickerlake.operators", "range_52_week.sql"),
     "volume_spikes": ("tickerlake.operators", "volume_spikes.sql"),
+    "sector_rotation": ("tickerlake.operators", "sector_rotation.sql"),
 }
 
 # Statements that only serve as building blocks of others.
