@@ -14,6 +14,7 @@ from tickerlake.functions.normalize import local_date, symbol_of
 from tickerlake.operators import ingest, quality
 from tickerlake.plans import loads, models
 from tickerlake.sources import vendor
+from tickerlake.sources.defaults import default_sector_map, default_watchlist
 from tickerlake.sources.bronze import BronzeTable, DuplicateKeyError, SnapshotTable
 
 UTC = dt.timezone.utc
@@ -282,3 +283,11 @@ def test_quarantined_load_sets_aside_bad_rows_and_loads_clean_ones(spark):
     report = loads.quarantined_load(feed, watch_a(spark), bronze, q)
     assert [r["reasons"] for r in q.read().collect()] == [["high_low"]]
     assert report.written == 1 and closes(bronze) == [(D2, "A", D("102.0000"))]
+
+
+def test_default_sector_map_and_watchlist(spark):
+    sectors = {r["symbol"]: r["sector"] for r in default_sector_map(spark).collect()}
+    assert len(sectors) == 49 and len(set(sectors.values())) == 14
+    assert sectors["M&M"] == "Auto" and "TATAMOTORS" not in sectors
+    watch = {r["ticker"]: (r["in_backfill"], r["in_daily"]) for r in default_watchlist(spark).collect()}
+    assert len(watch) == 50 and watch["TATAMOTORS.NS"] == (True, False) and watch["BAJAJ-AUTO.NS"] == (True, True)
