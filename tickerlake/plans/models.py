@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickerlake import schemas
 from tickerlake.functions.exact import div_half_away
 from tickerlake.operators import indicators as ind
-from tickerlake.operators.joins import broadcast_if_small
+from tickerlake.operators.joins import broadcast_if_small, is_small
 from tickerlake.session import checkpointed
 
 
@@ -106,16 +106,18 @@ def return_ranks(counts: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
     return hist.select(F.col("date").alias("_d"), F.col(ret).alias("_r"), rank.alias("daily_return_rank"))
 
 
-def _join_means(rows: DataFrame, means: DataFrame) -> DataFrame:
+def _join_means(rows: DataFrame, means: DataFrame, small: bool | None = None) -> DataFrame:
     """Join per-(date, sector) means back to the rows; broadcast when provably small."""
     cond = (rows["date"] == means["_d"]) & rows["sector"].eqNullSafe(means["_sec"])
-    return rows.join(broadcast_if_small(means), cond, "left").drop("_d", "_sec")
+    side = broadcast_if_small(means) if small is None else (F.broadcast(means) if small else means)
+    return rows.join(side, cond, "left").drop("_d", "_sec")
 
 
-def _join_ranks(rows: DataFrame, ranks: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
+def _join_ranks(rows: DataFrame, ranks: DataFrame, ret: str = "daily_return_pct", small: bool | None = None) -> DataFrame:
     """Join per-(date, return) ranks back to the rows; broadcast when provably small."""
     cond = (rows["date"] == ranks["_d"]) & rows[ret].eqNullSafe(ranks["_r"])
-    return rows.join(broadcast_if_small(ranks), cond, "left").drop("_d", "_r")
+    side = broadcast_if_small(ranks) if small is None else (F.broadcast(ranks) if small else ranks)
+    return rows.join(side, cond, "left").drop("_d", "_r")
 
 
 def add_sector_avg_return(rows: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
@@ -133,7 +135,10 @@ def add_daily_return_rank(rows: DataFrame, ret: str = "daily_return_pct") -> Dat
 def add_cross_section(rows: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
     """Both the sector mean and the market rank from one checkpointed aggregation of the rows."""
     counts = checkpointed(cross_section_counts(rows, ret))
-    return _join_ranks(_join_means(rows, sector_day_means(counts, ret)), return_ranks(counts, ret), ret)
+    # Both derived tables have at most as many rows as the counts, so one bounded count sizes both.
+    small = is_small(counts)
+    with_means = _join_means(rows, sector_day_means(counts, ret), small or None)
+    return _join_ranks(with_means, return_ranks(counts, ret), ret, small or None)
 
 
 def mart_sector_performance(indicators: DataFrame, sectors: DataFrame) -> DataFrame:
