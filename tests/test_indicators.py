@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from decimal import ROUND_HALF_UP, localcontext
 from decimal import Decimal as D
 
 import pytest
@@ -121,3 +123,38 @@ def test_result_independent_of_partitioning(spark):
     a = models.mart_technical_indicators(spark.createDataFrame(rows, STAGED).repartition(7))
     b = models.mart_technical_indicators(spark.createDataFrame(list(reversed(rows)), STAGED).coalesce(1))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def exact_rounded_stddev(values):
+    """Sample deviation of Decimal values, computed at 60 digits, rounded half up to 4 places."""
+    with localcontext() as ctx:
+        ctx.prec = 60
+        n = len(values)
+        mean = sum(values) / n
+        var = sum((v - mean) ** 2 for v in values) / (n - 1)
+        return var.sqrt().quantize(D("0.0001"), rounding=ROUND_HALF_UP)
+
+
+def test_deviation_is_exact_on_ties_and_random_series(spark):
+    rng = random.Random(7)
+    series = {}
+    # Invented series whose deviation lies exactly on a rounding tie (k/2 units of 1e-4 for odd k).
+    for k in (1, 3, 5, 7, 101, 12345):
+        series[f"tie{k}"] = [D("100"), D("100"), D("100"), D("100") + D(k) / D(10000)]
+    series["tie9"] = [D("50") + D(u) / D(10000) for u in (0, 0, 1, 1, 1, 0, 0, 0, 0)]
+    for i in range(40):
+        base = D(rng.randint(1, 10**7)) / D(10000)
+        series[f"r{i}"] = [base + D(rng.randint(-5000, 5000)) / D(10000) for _ in range(rng.randint(2, 20))]
+    rows = []
+    for name, values in series.items():
+        for j, v in enumerate(values):
+            p = max(v, D("0.0001"))
+            rows.append((dt.date(2020, 1, 1) + dt.timedelta(days=j), name, p, p, p, p, 1))
+    staged = spark.createDataFrame(rows, STAGED)
+    last = {}
+    for r in models.int_daily_returns(staged).collect():
+        if r["symbol"] not in last or r["date"] > last[r["symbol"]][0]:
+            last[r["symbol"]] = (r["date"], r["stddev_20"])
+    for name, values in series.items():
+        clipped = [max(v, D("0.0001")) for v in values]
+        assert last[name][1] == exact_rounded_stddev(clipped), name
