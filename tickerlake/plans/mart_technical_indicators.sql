@@ -1,7 +1,8 @@
 -- Indicator mart over price_history, in DuckDB. Means, returns and RSI are
 -- computed on integers (prices in 1e-4 units) and rounded half away from zero
 -- with r(a, b) = sign(a) * ((2|a| + b) // 2b); the deviation uses DuckDB's own
--- stddev_samp on exact decimals.
+-- stddev_samp, a double, so it is an independent check everywhere except exact
+-- rounding ties, which the indicator tests cover against high-precision decimals.
 WITH staged AS (
     SELECT date, symbol, open, high, low, close, volume,
            CAST(close * 10000 AS HUGEINT) AS c
