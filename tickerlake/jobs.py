@@ -17,7 +17,7 @@ from tickerlake import schemas
 from tickerlake.functions.normalize import symbol_of
 from tickerlake.operators import analytics, indicators, ingest, panels, quality
 from tickerlake.plans import loads, marts, models
-from tickerlake.session import checkpointed, new_run_dir
+from tickerlake.session import new_run_dir
 from tickerlake.sources import tables, vendor
 from tickerlake.sources.bronze import BronzeTable, SnapshotTable
 from tickerlake.streaming import ingest as stream_ingest
@@ -438,13 +438,10 @@ def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     bronze = _working_bronze(spark, folder, "incremental", run)
     mart = SnapshotTable(spark, f"{run}/mart_technical_indicators")
     mart.write(models.mart_technical_indicators(models.stg_stock_prices(bronze.read())))
-    before = checkpointed(bronze.read().select("date", "symbol"))
-    loads.daily_load(
+    report = loads.daily_load(
         tables.bar_feed(spark, folder), tables.fetch_batches(spark, folder), tables.watchlist(spark, folder), bronze
     )
-    loaded = bronze.read()
-    new_keys = loaded.select("date", "symbol").join(before, ["date", "symbol"], "left_anti")
-    return marts.incremental_refresh(mart, models.stg_stock_prices(loaded), new_keys)
+    return marts.incremental_refresh(mart, models.stg_stock_prices(bronze.read()), report.new_rows)
 
 
 # ---------------------------------------------------------------- streaming

@@ -28,6 +28,7 @@ class LoadReport:
     gate: dict[str, int] = field(default_factory=dict)
     failed_batches: DataFrame | None = None
     freshness: DataFrame | None = None
+    new_rows: DataFrame | None = None
 
 
 def backfill_batch(wide: DataFrame, watchlist: DataFrame, as_of: dt.date = BACKFILL_AS_OF, days_back: int = BACKFILL_DAYS) -> DataFrame:
@@ -84,7 +85,7 @@ def daily_load(feed: DataFrame, batches: DataFrame, watchlist: DataFrame, bronze
         ingest.check_storable(normalized)
         first = ingest.first_delivery(ingest.conform(normalized))
         report = LoadReport()
-        report.written = bronze.insert_if_absent(first, loaded_at)
+        report.new_rows, report.written = bronze.insert_new(first, loaded_at)
         profile = quality.batch_profile(feed, batches.filter(F.col("kind").isin("daily", "retry")))
         report.failed_batches = profile.filter(F.col("rows") == 0).select("batch_id", "kind")
         report.freshness = quality.freshness(batches, bronze.read())

@@ -125,11 +125,13 @@ class BronzeTable:
         self._write(stamped.select(BRONZE_COLUMNS), mode="append")
         return batch.count()
 
-    def insert_if_absent(self, first: DataFrame, loaded_at=None) -> int:
+    def insert_new(self, first: DataFrame, loaded_at=None) -> tuple[DataFrame, int]:
         """Write the bars whose key is not stored yet; stored bars always win.
 
-        ``first`` holds one row per key (see ``first_delivery``). Replaying the
-        same rows writes nothing. Returns rows written.
+        ``first`` holds one row per key (see ``first_delivery``). The new rows
+        are staged in a checkpoint before writing, so the write never reads the
+        table it appends to. Returns the rows written (the staged copy) and
+        their count; replaying the same rows writes nothing.
         """
         first = first.select(KEY + ["open", "high", "low", "close", "volume"])
         stored = self._stored_keys_for(first)
@@ -139,7 +141,11 @@ class BronzeTable:
         n = staged.count()
         if n:
             self._write(staged, mode="append")
-        return n
+        return staged, n
+
+    def insert_if_absent(self, first: DataFrame, loaded_at=None) -> int:
+        """Like :meth:`insert_new`, returning only the number of rows written."""
+        return self.insert_new(first, loaded_at)[1]
 
     def row_count(self) -> int:
         return self.read().count()
