@@ -69,7 +69,9 @@ def scan_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_recent(spark: SparkSession, folder: str) -> DataFrame:
-    return vendor.scan_recent(spark, tables.table_path(folder, "bar_feed"), tables.fetch_batches(spark, folder)).rows
+    scanned = vendor.scan_recent(spark, tables.table_path(folder, "bar_feed"), tables.fetch_batches(spark, folder))
+    scanned.report()
+    return scanned.rows
 
 
 def bronze_create(spark: SparkSession, folder: str) -> DataFrame:

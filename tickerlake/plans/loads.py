@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from tickerlake.operators import ingest, quality
 from tickerlake.sources.bronze import BronzeTable, SnapshotTable
 
+log = logging.getLogger(__name__)
+
 # The backfill's run date and look-back, and the daily load's look-back.
 BACKFILL_AS_OF = dt.date(2024, 12, 31)
 BACKFILL_DAYS = 365
@@ -55,6 +58,10 @@ def backfill_load(wide: DataFrame, watchlist: DataFrame, bronze: BronzeTable, as
         report.batch_rows, report.batch_symbols = int(summary["rows"]), int(summary["symbols"])
         report.written = bronze.append(ingest.conform(batch))
         report.table_rows = bronze.row_count()
+        log.info(
+            "backfill appended %d bars for %d symbols; the table now holds %d",
+            report.batch_rows, report.batch_symbols, report.table_rows,
+        )
         return report
     finally:
         batch.unpersist()
@@ -90,6 +97,13 @@ def daily_load(feed: DataFrame, batches: DataFrame, watchlist: DataFrame, bronze
         report.failed_batches = profile.filter(F.col("rows") == 0).select("batch_id", "kind")
         report.freshness = quality.freshness(batches, bronze.read())
         report.table_rows = bronze.row_count()
+        empty = report.failed_batches.count()
+        stale = report.freshness.filter("warning").count()
+        if empty:
+            log.error("%d recurring batches returned no rows and count as failed runs", empty)
+        if stale:
+            log.warning("%d daily runs have no stored bar dated their run date (holiday or weekend?)", stale)
+        log.info("daily load wrote %d bars; the table now holds %d", report.written, report.table_rows)
         return report
     finally:
         normalized.unpersist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import types as T
 from tickerlake import schemas
 from tickerlake.operators.joins import broadcast_if_small
 
+log = logging.getLogger(__name__)
+
 # Batch kinds that make up the recurring load.
 RECENT_KINDS = ("daily", "retry")
 # Columns a long-layout delivery must carry for a row to be usable.
@@ -34,6 +37,13 @@ class ScanResult:
     rows: DataFrame
     rejected: DataFrame
 
+    def report(self) -> int:
+        """Count the rows set aside (one aggregation) and log the count."""
+        n = self.rejected.count()
+        if n:
+            log.warning("set aside %d delivered rows that do not fit the declared schema", n)
+        return n
+
 
 def scan_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> ScanResult:
     """Read long-layout deliveries with a declared schema, setting aside rows that do not fit.
