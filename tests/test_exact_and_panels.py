@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
+from tickerlake.__main__ import available_jobs, main
 from tickerlake.functions.exact import div_half_away
 from tickerlake.operators import panels
 
@@ -67,3 +68,9 @@ def test_returns_on_report_date_use_latest_earlier_bar(spark):
     )
     got = {r["symbol"]: r["daily_return_pct"] for r in panels.returns_on(staged, dt.date(2024, 1, 8)).collect()}
     assert got == {"A": D("-10.0000"), "NEW": None}
+
+
+def test_command_line_lists_every_job(capsys):
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert listed == sorted(available_jobs()) and "mart_technical_indicators" in listed and "staged" not in listed
