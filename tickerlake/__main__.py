@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files tickerlake.zip -m tickerlake mart_technical_indicators /data/landing --output /data/out/mart
+    spark-submit --py-files tickerlake.zip tickerlake/__main__.py mart_technical_indicators /data/landing --output /data/out/mart
     python -m tickerlake --list
 
 The job reads the tables in the given folder; its result is written as Parquet
