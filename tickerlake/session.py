@@ -24,6 +24,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
     settings = dict(RECOMMENDED_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings["spark.ui.enabled"] = "false"
+    # Let Spark remove this session's checkpoint files once nothing refers to them.
+    settings["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
