@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 from decimal import Decimal as D
 
@@ -138,3 +139,13 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, data_root):
 def test_rsi_panel_limits_each_symbol_before_the_shuffle(spark, data_root):
     plan = _plan(jobs.panel_rsi_signals(spark, f"{data_root}/sf0.01"))
     assert "WindowGroupLimit" in plan
+
+
+def test_top_movers_read_two_slices_without_history_windows(spark, data_root):
+    plan = _plan(jobs.panel_top_gainers(spark, f"{data_root}/sf0.01"))
+    # The previous close comes from an aggregation, not a lag over all history.
+    assert "lag(" not in plan
+    assert "partial_max_by" in plan
+    assert "TakeOrderedAndProject" in plan
+    # Both slices are cut by the report date right above their scans.
+    assert re.search(r"date#\d+ = \d{4}-\d\d-\d\d", plan) and re.search(r"date#\d+ < \d{4}-\d\d-\d\d", plan)
