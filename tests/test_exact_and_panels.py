@@ -14,6 +14,7 @@ from tickerlake import schemas
 from tickerlake.__main__ import available_jobs, main
 from tickerlake.functions.exact import div_half_away
 from tickerlake.operators import panels
+from tickerlake.session import cluster_conf
 
 
 def half_away(num: int, den: int) -> int:
@@ -74,3 +75,9 @@ def test_command_line_lists_every_job(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
     assert listed == sorted(available_jobs()) and "mart_technical_indicators" in listed and "staged" not in listed
+
+
+def test_cluster_settings_scale_with_cores():
+    small, big = cluster_conf(8), cluster_conf(8000)
+    assert small["spark.sql.shuffle.partitions"] == "200" and big["spark.sql.shuffle.partitions"] == "24000"
+    assert big["spark.sql.adaptive.enabled"] == "true" and big["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -18,6 +18,27 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int) -> dict[str, str]:
+    """Settings sized for a cluster with ``total_cores`` executor cores.
+
+    Start with about three shuffle partitions per core and let adaptive
+    execution coalesce them toward 128 MB each; read input splits of up to
+    256 MB; split a skewed join partition once it is five times the median and
+    over 256 MB. Window groups (one symbol's history, one date's cross-section
+    aggregate) are small, so these sizes keep every task well inside executor
+    memory, and sorts and window buffers spill beyond it.
+    """
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """Create (or return) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName("tickerlake")
