@@ -153,3 +153,13 @@ def oracle_queries() -> dict[str, str]:
     for name in LOADED_MARTS:
         out[name] = f"WITH loaded AS (\n{full['daily_load']}\n),\nmart AS (\n{over_loaded}\n)\nSELECT {MART} FROM mart"
     return out
+
+
+# Statements that leave out ``loaded_at``: new rows carry the time of the load,
+# which no statement can know, so they state every column but that one.
+WITHOUT_LOAD_TIME = {"daily_load", "backfill_load", "bronze_append", "bronze_insert_if_absent", "incremental_ingest"}
+
+
+def complete_oracle_queries() -> dict[str, str]:
+    """The statements that give every column of their job's result."""
+    return {name: sql for name, sql in oracle_queries().items() if name not in WITHOUT_LOAD_TIME}
