@@ -112,7 +112,11 @@ PROJECTIONS: dict[str, tuple[str, str, str]] = {
     "dq_high_low": ("batch_dq_report", "batch_id, high_low AS violations, high_low = 0 AS passed", ""),
     "dq_critical_nulls": ("batch_dq_report", "batch_id, critical_nulls AS violations, critical_nulls = 0 AS passed", ""),
     "batch_summary": ("batch_dq_report", "batch_id, rows, symbols", ""),
-    "bronze_conform": ("normalized_feed", SEVEN, ""),
+    "bronze_conform": (
+        "normalized_feed",
+        "date, symbol, " + ", ".join(f"CAST({c} AS DECIMAL(12,4)) AS {c}" for c in ["open", "high", "low", "close"]) + ", volume",
+        "",
+    ),
     "bronze_append": ("backfill_load", "*", ""),
     "incremental_ingest": ("bronze_insert_if_absent", "*", ""),
 }
