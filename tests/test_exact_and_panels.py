@@ -73,8 +73,10 @@ def test_returns_on_report_date_use_latest_earlier_bar(spark):
 
 def test_command_line_lists_every_job(capsys):
     assert main(["--list"]) == 0
-    listed = capsys.readouterr().out.split()
+    lines = capsys.readouterr().out.splitlines()
+    listed = [line.split()[0] for line in lines]
     assert listed == sorted(available_jobs()) and "mart_technical_indicators" in listed and "staged" not in listed
+    assert all(len(line.split()) > 1 for line in lines)
 
 
 def test_cluster_settings_scale_with_cores():

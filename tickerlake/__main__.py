@@ -38,7 +38,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     known = available_jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(known)))
+        for name in sorted(known):
+            doc = (known[name].__doc__ or "").strip().splitlines()
+            print(f"{name:28s} {doc[0] if doc else ''}".rstrip())
         return 0
     if args.job not in known or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; use --list")
