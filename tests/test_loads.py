@@ -291,3 +291,19 @@ def test_default_sector_map_and_watchlist(spark):
     assert sectors["M&M"] == "Auto" and "TATAMOTORS" not in sectors
     watch = {r["ticker"]: (r["in_backfill"], r["in_daily"]) for r in default_watchlist(spark).collect()}
     assert len(watch) == 50 and watch["TATAMOTORS.NS"] == (True, False) and watch["BAJAJ-AUTO.NS"] == (True, True)
+
+
+def test_create_if_absent_twice_changes_nothing(spark):
+    table = BronzeTable(spark, tempfile.mkdtemp(prefix="create-") + "/price_history")
+    assert table.create_if_absent() is True
+    assert table.read().schema == schemas.BRONZE and table.row_count() == 0
+    bronze = fresh_bronze(spark, [(D1, "A", "100")])
+    assert bronze.create_if_absent() is False
+    assert closes(bronze) == [(D1, "A", D("100.0000"))]
+
+
+def test_second_snapshot_replaces_the_first_whole(spark):
+    mart = SnapshotTable(spark, tempfile.mkdtemp(prefix="snap-") + "/mart")
+    mart.write(spark.createDataFrame([(1, "old"), (2, "old")], "k int, v string"))
+    mart.write(spark.createDataFrame([(3, "new")], "k int, v string"))
+    assert sorted(map(tuple, mart.read().collect())) == [(3, "new")]
