@@ -25,9 +25,6 @@ SHINGLE = 5
 PERCENT = 80
 #: With these, one link in two million at exactly 80 % similarity shares no coordinate.
 COORDINATES, VALUES = 48, 6
-#: A pair is compared in full if its share of equal min-hash values is at most this much
-#: below the wanted similarity: over four standard deviations.
-SLACK = 0.1
 
 _LOWERED = (LOWER, SPACED[1])
 _TIMES, _PLUS = np.random.default_rng(5).integers(0, 1 << 32, (2, COORDINATES * VALUES), np.uint32)
@@ -45,19 +42,14 @@ def _shingle_sets(words: Words, length: int) -> Iterator[np.ndarray]:
             yield window_hashes(hashes[a:b], b - a) if b > a else hashes[:0]
 
 
-def _least(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of a set under each of the hash functions."""
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    """One 64-bit value for each coordinate."""
     low = np.full(len(_TIMES), 0xFFFFFFFF, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(short), 256):
         np.minimum(low, (short[at : at + 256, None] * _TIMES + _PLUS).min(axis=0), out=low)
-    return low
-
-
-def _signature(shingles: np.ndarray) -> np.ndarray:
-    """One 64-bit value for each coordinate."""
     value = np.arange(COORDINATES, dtype=np.uint64)
-    for part in _least(shingles).reshape(COORDINATES, VALUES).T:
+    for part in low.reshape(COORDINATES, VALUES).T:
         value = mixed(value * np.uint64(0x9E3779B97F4A7C15) + part)
     return value.view(np.int64)
 
@@ -108,24 +100,27 @@ def _alike(percent: int) -> Column:
     return 100 * F.least("n_shingles", "m") >= percent * F.greatest("n_shingles", "m")
 
 
-def _among_themselves(lists: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Pairs of a list's members that are not connected, each from the first list that they share.
+def _linked_among_themselves(lists: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between a list's members that are not connected yet, each from the first list that both are in.
 
-    Only pairs that agree in enough of all their min-hash values are returned.
+    The sets are compared inside the join, so only links come out of it.
     """
 
-    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_least(s).astype(np.int64) * len(_TIMES) + np.arange(len(_TIMES)) for words in slices(batch.column("text"), _LOWERED) for s in _shingle_sets(words, shingle)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["a", "least"])
+            found = [s for words in slices(batch.column("text"), _LOWERED) for s in _shingle_sets(words, shingle)]
+            both = [pa.array([f(s) for s in found], pa.list_(pa.int64())) for f in (_signature, lambda s: s.view(np.int64))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *both], ["a", "signature", "shingles"])
 
     ids = lists.select(F.col("a").alias("doc_id")).distinct()
-    lists = lists.join(docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left_semi").mapInArrow(values, "a long, least array<long>"), "a")
-    other = lists.select("value", F.col("a").alias("b"), F.col("g").alias("h"), F.col("n_shingles").alias("m"), F.col("signature").alias("s"), F.col("least").alias("l"))
+    found = docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left_semi").mapInArrow(sets, "a long, signature array<long>, shingles array<long>")
+    lists = lists.select("value", "a", "g", "n_shingles").join(found, "a")
+    other = lists.toDF("b", "value", "h", "m", "signature2", "shingles2")
     wanted = (F.col("a") > F.col("b")) & (F.col("g") != F.col("h")) & _alike(percent)
-    first = F.get(F.array_intersect("signature", "s"), F.lit(0)) == F.col("value")
-    matches = F.size(F.array_intersect("least", "l"))
-    return lists.join(other, "value").where(wanted & first & (matches >= (percent / 100 - SLACK) * len(_TIMES))).select("a", "b")
+    first = F.get(F.array_intersect("signature", "signature2"), F.lit(0)) == F.col("value")
+    shared = F.size(F.array_intersect("shingles", "shingles2"))
+    similar = (100 + percent) * shared >= percent * (F.col("n_shingles") + F.col("m"))
+    return lists.join(other, "value").where(wanted & first & similar).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -141,7 +136,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     # Documents with equal sets need only be compared once.
     first = signed.where("whole is not null").groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("first"))
     same = signed.join(first, ["whole", "n_shingles"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"), "n_shingles", "signature")
-    posted = same.where("a = b").select("a", "n_shingles", "signature", F.explode("signature").alias("value"))
+    posted = same.where("a = b").select("a", "n_shingles", F.explode("signature").alias("value"))
     # A document alone under a value has no collision there.
     crowded = posted.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
     posted = checkpointed(posted.join(crowded, "value", "left_semi"))
@@ -156,7 +151,6 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     grouped = posted.join(groups, "a", "left").withColumn("g", F.coalesce("component", "a"))
     several = grouped.groupBy("value").agg(F.min("g").alias("x"), F.max("g").alias("y"), F.count("*").alias("n")).where("x < y and n > 2").select("value")
     rest = checkpointed(grouped.join(several, "value", "left_semi"))
-    pairs = _among_themselves(rest, docs, shingle, percent)
-    links = links.union(_confirmed(pairs, docs, shingle, percent)).union(same.where("a <> b").select("a", "b"))
+    links = links.union(_linked_among_themselves(rest, docs, shingle, percent)).union(same.where("a <> b").select("a", "b"))
     groups = components(links)
     return signed.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
