@@ -18,6 +18,8 @@ from tickerlake.session import checkpointed
 EDITS = 2
 #: Shorter lines are never removed: within two edits of each other they may well mean different things.
 MIN_CHARS = 30
+#: Lines whose counts of these differ too much are not compared. At most seven.
+LETTERS = "eaitnsr"
 
 
 def _segment(size: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -51,6 +53,17 @@ def _looked_up(edits: int) -> Column:
     return F.array(*keys)
 
 
+def _letters() -> Column:
+    """How often the line has each of some frequent letters, up to 255, eight bits each."""
+    counts = (F.least(F.lit(255), F.col("size") - F.char_length(F.replace("line", F.lit(x)))).cast("long") for x in LETTERS)
+    return sum((F.shiftleft(n, 8 * k) for k, n in enumerate(counts)), F.lit(0))
+
+
+def _letters_apart() -> Column:
+    """The sum of the differences of two lines' letter counts; an edit adds at most two."""
+    return sum((F.abs(F.shiftright("letters", 8 * k).bitwiseAND(255) - F.shiftright("letters2", 8 * k).bitwiseAND(255)) for k in range(len(LETTERS))), F.lit(0))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).withColumns({"size": F.char_length("line"), "h": F.xxhash64("line")})
 
@@ -67,17 +80,17 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     """
     long_lines = _lines(docs).where(F.col("size") >= min_chars)
     place = F.struct("doc_id", "at")
-    known = long_lines.select("h", place.alias("place"), _own_keys(edits).alias("own"), _looked_up(edits).alias("other"))
-    known = known.groupBy("h").agg(F.min("place").alias("first"), F.any_value("own").alias("own"), F.any_value("other").alias("other"))
-    index = known.select(F.explode("own").alias("key"), "h", "first")
-    looked = known.select(F.explode("other").alias("key"), F.col("h").alias("h2"), F.col("first").alias("first2"))
-    pairs = index.join(looked, "key").where("h <> h2")
-    later = F.col("first") > F.col("first2")
-    pairs = checkpointed(pairs.select(F.when(later, F.col("h")).otherwise(F.col("h2")).alias("a"), F.when(later, F.col("h2")).otherwise(F.col("h")).alias("b")).distinct())
+    known = long_lines.select("h", _letters().alias("letters"), _own_keys(edits).alias("own"), _looked_up(edits).alias("other"))
+    known = known.groupBy("h").agg(*(F.any_value(c).alias(c) for c in ("letters", "own", "other")))
+    index = known.select(F.explode("own").alias("key"), "h", "letters")
+    looked = known.select(F.explode("other").alias("key"), F.col("h").alias("h2"), F.col("letters").alias("letters2"))
+    pairs = index.join(looked, "key").where((F.col("h") != F.col("h2")) & (_letters_apart() <= 2 * edits))
+    pairs = checkpointed(pairs.select(F.greatest("h", "h2").alias("a"), F.least("h", "h2").alias("b")).distinct())
 
     ids = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct())
-    texts = long_lines.select("h", "line").join(ids, "h", "left_semi").dropDuplicates(["h"])
-    near = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").where(F.levenshtein("x", "y", edits) >= 0).select(F.col("a").alias("h")).distinct()
+    texts = long_lines.join(ids, "h", "left_semi").groupBy("h").agg(F.min(place).alias("first"), F.any_value("line").alias("line"))
+    both = pairs.join(texts.toDF("a", "first", "x"), "a").join(texts.toDF("b", "first2", "y"), "b").where(F.levenshtein("x", "y", edits) >= 0)
+    near = both.select(F.when(F.col("first") > F.col("first2"), F.col("a")).otherwise(F.col("b")).alias("h")).distinct()
 
     places = long_lines.select("h", "doc_id", "at")
     first = places.groupBy("h").agg(F.min(place).alias("first"), F.count("*").alias("n"))
