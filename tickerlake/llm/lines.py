@@ -18,8 +18,6 @@ from tickerlake.session import checkpointed
 EDITS = 2
 #: Shorter lines are never removed: within two edits of each other they may well mean different things.
 MIN_CHARS = 30
-#: Lines whose counts of these differ too much are not compared. At most seven.
-LETTERS = "eaitnsr"
 
 
 def _segment(size: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -53,15 +51,17 @@ def _looked_up(edits: int) -> Column:
     return F.array(*keys)
 
 
-def _letters() -> Column:
-    """How often the line has each of some frequent letters, up to 255, eight bits each."""
-    counts = (F.least(F.lit(255), F.col("size") - F.char_length(F.replace("line", F.lit(x)))).cast("long") for x in LETTERS)
-    return sum((F.shiftleft(n, 8 * k) for k, n in enumerate(counts)), F.lit(0))
+def _found(known: DataFrame, indexed: Column, looking: Column) -> DataFrame:
+    """h of the lines that share a key with another line for which the condition holds.
 
-
-def _letters_apart() -> Column:
-    """The sum of the differences of two lines' letter counts; an edit adds at most two."""
-    return sum((F.abs(F.shiftright("letters", 8 * k).bitwiseAND(255) - F.shiftright("letters2", 8 * k).bitwiseAND(255)) for k in range(len(LETTERS))), F.lit(0))
+    The other line's columns end in 2 for the line that looks up. Each line comes
+    out once at most for each key, however many others share it.
+    """
+    rest = [c for c in known.columns if c not in ("own", "other")]
+    index = known.select(F.explode("own").alias("key"), *rest)
+    looked = known.select(F.explode("other").alias("key2"), *(F.col(c).alias(f"{c}2") for c in rest))
+    same = F.col("key") == F.col("key2")
+    return index.join(looked, same & indexed, "left_semi").select("h").union(looked.join(index, same & looking, "left_semi").select("h2")).distinct()
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -80,17 +80,13 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     """
     long_lines = _lines(docs).where(F.col("size") >= min_chars)
     place = F.struct("doc_id", "at")
-    known = long_lines.select("h", _letters().alias("letters"), _own_keys(edits).alias("own"), _looked_up(edits).alias("other"))
-    known = known.groupBy("h").agg(*(F.any_value(c).alias(c) for c in ("letters", "own", "other")))
-    index = known.select(F.explode("own").alias("key"), "h", "letters")
-    looked = known.select(F.explode("other").alias("key"), F.col("h").alias("h2"), F.col("letters").alias("letters2"))
-    pairs = index.join(looked, "key").where((F.col("h") != F.col("h2")) & (_letters_apart() <= 2 * edits))
-    pairs = checkpointed(pairs.select(F.greatest("h", "h2").alias("a"), F.least("h", "h2").alias("b")).distinct())
-
-    ids = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct())
-    texts = long_lines.join(ids, "h", "left_semi").groupBy("h").agg(F.min(place).alias("first"), F.any_value("line").alias("line"))
-    both = pairs.join(texts.toDF("a", "first", "x"), "a").join(texts.toDF("b", "first2", "y"), "b").where(F.levenshtein("x", "y", edits) >= 0)
-    near = both.select(F.when(F.col("first") > F.col("first2"), F.col("a")).otherwise(F.col("b")).alias("h")).distinct()
+    keys = (_own_keys(edits).alias("own"), _looked_up(edits).alias("other"))
+    known = long_lines.select("h", *keys).groupBy("h").agg(F.any_value("own").alias("own"), F.any_value("other").alias("other"))
+    # First, which lines share a segment with another at all; only those need their texts.
+    some = checkpointed(_found(known, F.col("h") != F.col("h2"), F.col("h") != F.col("h2")))
+    texts = long_lines.join(broadcast_if_small(some), "h", "left_semi").groupBy("h").agg(F.min(place).alias("first"), F.any_value("line").alias("line"), F.any_value("size").alias("size"))
+    close = F.levenshtein("line", "line2", edits) >= 0
+    near = _found(texts.select("h", "first", "line", *keys), (F.col("first") > F.col("first2")) & close, (F.col("first2") > F.col("first")) & close)
 
     places = long_lines.select("h", "doc_id", "at")
     first = places.groupBy("h").agg(F.min(place).alias("first"), F.count("*").alias("n"))
