@@ -7,12 +7,14 @@ import re
 import tempfile
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.test_indicators import series_rows
 from tests.test_loads import D1, D2, feed_rows, fresh_bronze, watch_a
 from tickerlake import jobs, schemas
 from tickerlake.operators import ingest, quality
+from tickerlake.operators.ingest import wide_to_long
 from tickerlake.plans import loads, marts, models
 from tickerlake.sources.bronze import BronzeTable, SnapshotTable
 from tickerlake.sources.tables import table_path
@@ -96,16 +98,51 @@ def test_indicator_mart_has_one_shuffle_and_no_python(spark, data_root):
     assert "PushedFilters: [IsNotNull(close), IsNotNull(high), IsNotNull(low), GreaterThan(close,0.0000)" in plan
 
 
-def test_sector_mart_never_shuffles_rows_by_date(spark, data_root):
+def test_sector_mart_deals_rows_out_once_by_date(spark, data_root):
     folder = f"{data_root}/sf0.01"
     staged = models.stg_stock_prices(spark.read.schema(schemas.BRONZE).parquet(table_path(folder, "price_history")))
     mart = SnapshotTable(spark, tempfile.mkdtemp(prefix="mart-") + "/m")
     mart.write(models.mart_technical_indicators(staged))
     sectors = spark.read.schema(schemas.SECTOR_MAP).parquet(table_path(folder, "sector_map"))
     plan = _plan(models.mart_sector_performance(mart.read(), sectors))
-    # The rows are only scanned and joined to broadcast aggregates; every exchange is an aggregation's.
-    assert "SortMergeJoin" not in plan
-    assert plan.count("BroadcastHashJoin") >= 3
+    assert plan.count("Exchange hashpartitioning(") == 1 and "Exchange hashpartitioning(date" in plan
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 1
+
+
+def test_rank_and_sector_mean_with_ties_and_nulls(spark):
+    rows = [(D1, "a", "x", D("2")), (D1, "b", "x", D("1")), (D1, "c", None, D("2")), (D1, "d", None, None), (D2, "a", "x", None)]
+    frame = spark.createDataFrame(rows, "date date, symbol string, sector string, daily_return_pct decimal(18,4)")
+    got = {(r["date"], r["symbol"]): (r["sector_avg_return"], r["daily_return_rank"]) for r in models.add_cross_section(frame).collect()}
+    assert got == {(D1, "a"): (D("1.5"), 1), (D1, "b"): (D("1.5"), 3), (D1, "c"): (D("2"), 1), (D1, "d"): (D("2"), 4), (D2, "a"): (None, 1)}
+
+
+@pytest.mark.parametrize("per_trigger", [1, 1000])
+def test_stream_result_does_not_depend_on_file_order(spark, per_trigger):
+    root = tempfile.mkdtemp(prefix="late-")
+    bronze = BronzeTable(spark, f"{root}/bronze")
+    # The delivery received last lands first; the earliest comes after a restart.
+    for name, rows in reversed(landing_files(spark)):
+        land(spark, f"{root}/landing", name, rows)
+        incremental_ingest(spark, f"{root}/landing", watch_a(spark), bronze, f"{root}/checkpoint", files_per_trigger=per_trigger)
+    assert sorted((r["date"], r["close"]) for r in bronze.read().collect()) == [(dt.date(2024, 1, 2) + dt.timedelta(days=k), D(v)) for k, v in enumerate(("100", "101", "102"))]
+
+
+def test_failed_refresh_leaves_both_marts(spark, monkeypatch):
+    staged = spark.createDataFrame(series_rows(), schemas.STAGED)
+    sectors = spark.createDataFrame([("up", "x")], schemas.SECTOR_MAP)
+    tables = marts.MartTables.at(spark, tempfile.mkdtemp(prefix="both-"))
+    marts.publish_marts(staged, sectors, tables)
+    before = tables.indicators.current_path(), tables.sectors.current_path()
+    monkeypatch.setattr(models, "mart_sector_performance", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        marts.publish_marts(staged, sectors, tables)
+    assert (tables.indicators.current_path(), tables.sectors.current_path()) == before
+
+
+def test_ticker_with_volume_but_no_price_is_skipped(spark):
+    bars = [("A", None, None, None, None, 0.0), ("B", 1.0, None, None, None, None)]
+    wide = spark.createDataFrame([(dt.datetime(2024, 1, 1), bars)], "Date timestamp, bars array<struct<ticker string, Open double, High double, Low double, Close double, Volume double>>")
+    assert [r["ticker"] for r in wide_to_long(wide).collect()] == ["B"]
 
 
 def test_incremental_refresh_patches_only_changed_symbols(spark):

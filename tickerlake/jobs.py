@@ -167,7 +167,7 @@ def canonical_columns(spark: SparkSession, folder: str) -> DataFrame:
 def trade_date(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct vendor bar time with its exchange-local calendar date."""
     dates = tables.bar_feed(spark, folder).select("Date").distinct()
-    return dates.select("Date", ingest.trade_date("Date").alias("date"))
+    return dates.select("Date", ingest.trade_date("Date").alias("trade_date"))
 
 
 def union_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,12 +33,12 @@ class StorageLimitError(ValueError):
 def wide_to_long(wide: DataFrame) -> DataFrame:
     """One row per date and ticker entry of a wide download.
 
-    Tickers whose entries are NULL in every field of every row (the vendor had
-    no data) are skipped; other NULL or NaN fields are kept.
+    Tickers whose entries are NULL in every price field of every row (the vendor
+    had no data) are skipped; other NULL or NaN fields are kept.
     """
     long = wide.select("Date", F.inline("bars")).select(LONG_COLUMNS)
     has_value = F.lit(False)
-    for c in VENDOR_FIELDS:
+    for c in VENDOR_PRICE_FIELDS:
         has_value = has_value | F.col(c).isNotNull()
     with_data = long.groupBy("ticker").agg(F.count_if(has_value).alias("_valued")).filter("_valued > 0")
     return long.join(broadcast_if_small(with_data.select("ticker")), "ticker", "left_semi")

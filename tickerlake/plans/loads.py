@@ -95,7 +95,7 @@ def daily_load(feed: DataFrame, batches: DataFrame, watchlist: DataFrame, bronze
         report.new_rows, report.written = bronze.insert_new(first, loaded_at)
         profile = quality.batch_profile(feed, batches.filter(F.col("kind").isin("daily", "retry")))
         report.failed_batches = profile.filter(F.col("rows") == 0).select("batch_id", "kind")
-        report.freshness = quality.freshness(batches, bronze.read())
+        report.freshness = quality.freshness(batches, bronze.read(), kinds=("daily", "retry"))
         report.table_rows = bronze.row_count()
         empty = report.failed_batches.count()
         stale = report.freshness.filter("warning").count()

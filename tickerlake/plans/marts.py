@@ -72,12 +72,14 @@ class MartTables:
 def publish_marts(staged: DataFrame, sector_map: DataFrame, tables: MartTables) -> DataFrame:
     """Rebuild the indicator mart, then the sector mart from the written indicator mart.
 
-    Each table is replaced whole by a new snapshot; returns the indicator mart
-    as read back.
+    Each table is replaced whole by a new snapshot. Readers see both or, if
+    either write fails, the earlier ones. Returns the indicator mart as read back.
     """
-    tables.indicators.write(models.mart_technical_indicators(staged))
-    written = tables.read_indicators()
-    tables.sectors.write(models.mart_sector_performance(written, sector_map))
+    indicators = tables.indicators.write(models.mart_technical_indicators(staged), complete=False)
+    written = staged.sparkSession.read.parquet(indicators).select(schemas.INDICATOR_COLUMNS)
+    sectors = tables.sectors.write(models.mart_sector_performance(written, sector_map), complete=False)
+    tables.indicators.mark_complete(indicators)
+    tables.sectors.mark_complete(sectors)
     return written
 
 

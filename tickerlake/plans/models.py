@@ -2,9 +2,9 @@
 
 Each model is a ``DataFrame -> DataFrame`` function; chain them with
 ``DataFrame.transform``. The indicator mart costs one shuffle (by symbol) and
-one sort; every window shares it. The sector mart needs no shuffle of its rows:
-the sector map and the per-date aggregates are small and are broadcast after a
-size check.
+one sort; every window shares it. The sector mart costs one more, by date, which
+serves both the market rank and the sector mean; the sector map is broadcast
+after a size check.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from tickerlake import schemas
 from tickerlake.functions.exact import div_half_away
 from tickerlake.operators import indicators as ind
-from tickerlake.operators.joins import broadcast_if_small, is_small
-from tickerlake.session import checkpointed
+from tickerlake.operators.joins import broadcast_if_small
 
 
 def stg_cast(bronze: DataFrame) -> DataFrame:
@@ -76,69 +75,31 @@ def _ret_units(ret: str = "daily_return_pct"):
     return (F.col(ret) * F.lit(10**4)).cast("decimal(38,0)")
 
 
-def cross_section_counts(rows: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
-    """Bars per (date, sector, return): the one aggregation that both the sector
-    mean and the market rank are derived from. Combined map-side, and far
-    smaller than the rows once many bars share a date."""
-    return rows.groupBy("date", "sector", ret).agg(F.count(F.lit(1)).alias("_n"))
-
-
-def sector_day_means(counts: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
-    """Per (date, sector): exact 4-place mean of the non-NULL returns; NULL sectors form one group."""
-    has = F.col(ret).isNotNull()
-    agg = counts.groupBy("date", "sector").agg(
-        F.sum(F.when(has, _ret_units(ret) * F.col("_n"))).alias("_s"),
-        F.sum(F.when(has, F.col("_n"))).alias("_c"),
-    )
-    mean = (div_half_away(F.col("_s"), F.when(F.col("_c") > 0, F.col("_c"))).cast("decimal(38,0)") / F.lit(10**4)).cast(schemas.RETURN)
-    return agg.select(F.col("date").alias("_d"), F.col("sector").alias("_sec"), mean.alias("sector_avg_return"))
-
-
-def return_ranks(counts: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
-    """Rank of each distinct return on each date: 1 + bars with a strictly greater return.
+def add_sector_avg_return(rows: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
+    """Equal-weight mean return of the row's sector on its date; all unmapped symbols form one sector.
 
-    The window runs over distinct values per date, not over rows; a NULL
-    return ranks after every non-NULL one.
+    Exact to four places, half away from zero; NULL returns are left out.
     """
-    hist = counts.groupBy("date", ret).agg(F.sum("_n").alias("_n"))
-    before = Window.partitionBy("date").orderBy(F.col(ret).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    rank = (F.lit(1) + F.coalesce(F.sum("_n").over(before), F.lit(0))).cast("bigint")
-    return hist.select(F.col("date").alias("_d"), F.col(ret).alias("_r"), rank.alias("daily_return_rank"))
-
-
-def _join_means(rows: DataFrame, means: DataFrame, small: bool | None = None) -> DataFrame:
-    """Join per-(date, sector) means back to the rows; broadcast when provably small."""
-    cond = (rows["date"] == means["_d"]) & rows["sector"].eqNullSafe(means["_sec"])
-    side = broadcast_if_small(means) if small is None else (F.broadcast(means) if small else means)
-    return rows.join(side, cond, "left").drop("_d", "_sec")
-
-
-def _join_ranks(rows: DataFrame, ranks: DataFrame, ret: str = "daily_return_pct", small: bool | None = None) -> DataFrame:
-    """Join per-(date, return) ranks back to the rows; broadcast when provably small."""
-    cond = (rows["date"] == ranks["_d"]) & rows[ret].eqNullSafe(ranks["_r"])
-    side = broadcast_if_small(ranks) if small is None else (F.broadcast(ranks) if small else ranks)
-    return rows.join(side, cond, "left").drop("_d", "_r")
-
-
-def add_sector_avg_return(rows: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
-    """Equal-weight mean return of the row's sector on its date, joined back by a
-    null-safe key, so all unmapped symbols share one NULL-sector mean."""
-    return _join_means(rows, checkpointed(sector_day_means(cross_section_counts(rows, ret), ret)))
+    sector = Window.partitionBy("date", "sector")
+    summed, count = F.sum(_ret_units(ret)).over(sector), F.count(ret).over(sector)
+    sums = rows.withColumns({"_s": summed, "_c": count})
+    mean = div_half_away(F.col("_s"), F.when(F.col("_c") > 0, F.col("_c"))).cast("decimal(38,0)") / F.lit(10**4)
+    return sums.withColumn("sector_avg_return", mean.cast(schemas.RETURN)).drop("_s", "_c")
 
 
 def add_daily_return_rank(rows: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
     """Market-wide rank per date, best first, NULLs last, ties sharing a rank."""
-    counts = rows.withColumn("sector", F.lit(None).cast("string")) if "sector" not in rows.columns else rows
-    return _join_ranks(rows, checkpointed(return_ranks(cross_section_counts(counts, ret), ret)), ret)
+    market = Window.partitionBy("date").orderBy(F.col(ret).desc_nulls_last())
+    return rows.withColumn("daily_return_rank", F.rank().over(market).cast("bigint"))
 
 
 def add_cross_section(rows: DataFrame, ret: str = "daily_return_pct") -> DataFrame:
-    """Both the sector mean and the market rank from one checkpointed aggregation of the rows."""
-    counts = checkpointed(cross_section_counts(rows, ret))
-    # Both derived tables have at most as many rows as the counts, so one bounded count sizes both.
-    small = is_small(counts)
-    with_means = _join_means(rows, sector_day_means(counts, ret), small or None)
-    return _join_ranks(with_means, return_ranks(counts, ret), ret, small or None)
+    """The market rank and the sector mean. Rows are dealt out once, by date, for both.
+
+    A date holds at most one row for each listed symbol, however long the history.
+    """
+    by_date = rows.repartition("date")
+    return add_sector_avg_return(add_daily_return_rank(by_date, ret), ret)
 
 
 def mart_sector_performance(indicators: DataFrame, sectors: DataFrame) -> DataFrame:

@@ -82,10 +82,37 @@ class BronzeTable:
 
     def read(self) -> DataFrame:
         """Every stored row with the bronze columns (the partition column left out)."""
+        stored, streamed = self._loaded(), self._streamed_bars()
+        return stored if streamed is None else stored.unionByName(streamed)
+
+    def _loaded(self) -> DataFrame:
+        """The rows that batch loads wrote, and the base's."""
         own = self._own().select(BRONZE_COLUMNS)
         base = self._base()
         return own if base is None else base.select(BRONZE_COLUMNS).unionByName(own)
 
+    @property
+    def streamed(self) -> SnapshotTable:
+        """The bars taken from streams, replaced whole when an earlier delivery turns up late."""
+        return SnapshotTable(self.spark, f"{self.path}_streamed")
+
+    def _streamed_bars(self) -> DataFrame | None:
+        if self.streamed.current_path() is None:
+            return None
+        return self.streamed.read(schemas.BRONZE).select(BRONZE_COLUMNS)
+
+    def publish_streamed(self, first: DataFrame, loaded_at=None) -> int:
+        """Make ``first`` (one row per key) the streamed bars, less those that loads stored.
+
+        Returns by how many rows the table grew.
+        """
+        before = self._streamed_bars()
+        new = first.select(KEY + ["open", "high", "low", "close", "volume"]).join(self._loaded().select(KEY), KEY, "left_anti")
+        stamped = new.withColumn("loaded_at", loaded_at if loaded_at is not None else F.current_timestamp())
+        known = 0 if before is None else before.count()
+        self.streamed.write(stamped.select(BRONZE_COLUMNS))
+        return self._streamed_bars().count() - known
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         (
             rows.withColumn(PARTITION_COLUMN, month_of())
@@ -107,7 +134,8 @@ class BronzeTable:
         if base is not None:
             in_span = (F.col("date") >= F.lit(span["lo"])) & (F.col("date") <= F.lit(span["hi"]))
             keys = base.filter(in_span).select(KEY).unionByName(keys)
-        return keys
+        streamed = self._streamed_bars()
+        return keys if streamed is None else keys.unionByName(streamed.select(KEY))
 
     def append(self, batch: DataFrame, loaded_at=None) -> int:
         """Strict append: fail, writing nothing, if any key repeats or is stored.
@@ -180,16 +208,24 @@ class SnapshotTable:
     def _new_target(self) -> str:
         return f"{self.path}/snapshot={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
-    def write(self, df: DataFrame) -> str:
-        """Write ``df`` as a new full snapshot and mark it complete. Returns its folder."""
+    def write(self, df: DataFrame, complete: bool = True) -> str:
+        """Write ``df`` as a new full snapshot and return its folder.
+
+        With ``complete=False`` readers do not see it until :meth:`mark_complete`.
+        """
         target = self._new_target()
         writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(target)
-        write_marker(self.spark, f"{target}/{self.MARK}")
+        if complete:
+            self.mark_complete(target)
         return target
 
+    def mark_complete(self, target: str) -> None:
+        """Let readers see the snapshot in ``target``."""
+        write_marker(self.spark, f"{target}/{self.MARK}")
+
     def write_patch(self, rows: DataFrame, replaced: DataFrame, key: str = "symbol", since: str = "from_date") -> str:
         """Layer ``rows`` over the current snapshot, replacing its rows whose ``key``
         is listed in ``replaced`` and whose date is on or after that row's ``since``."""

@@ -1,10 +1,12 @@
 """Streaming ingest of landed feed files into the stored bars.
 
 The landing folder is read as a file stream with the declared feed schema.
-Each micro-batch runs insert-if-absent, which is idempotent, so a micro-batch
-replayed after a crash (written but not yet committed to the checkpoint) adds
-nothing; the checkpoint records which files were taken, so no file is loaded
-twice. Row frames and ``lag`` are not supported on streams, so the marts are
+Each micro-batch keeps its bars' first deliveries with the time they were
+received; a micro-batch replayed after a crash adds the same ones again, which
+changes nothing. Once all files are taken, the first delivery of each bar over
+all micro-batches so far is published, so neither the order of the files nor
+their number per micro-batch matters. The checkpoint records which files were
+taken, so no file is loaded twice. Row frames and ``lag`` are not supported on streams, so the marts are
 rebuilt in batch from the stored table.
 """
 
@@ -16,6 +18,7 @@ from tickerlake import schemas
 from tickerlake.operators import ingest
 from tickerlake.operators.joins import broadcast_if_small
 from tickerlake.sources.bronze import BronzeTable
+from tickerlake.sources.files import path_exists
 
 
 # Files per micro-batch by default, so a backlog of landed files is taken in bounded steps.
@@ -49,23 +52,21 @@ def incremental_ingest(
 ) -> int:
     """Take every file landed so far into ``bronze`` once, then stop. Returns rows written.
 
-    Rows of listed tickers (either universe) are normalised; within a
-    micro-batch the first delivery of each bar is the earliest received, then
-    the smallest batch id, and bars already stored are skipped. Files are
-    taken in landing order, so the earliest delivery of a bar is stored first.
+    Rows of listed tickers (either universe) are normalised. The first delivery
+    of a bar is the earliest received, then the smallest batch id, whichever
+    file or run brought it. Bars that other loads stored always stay.
     """
     bronze.create_if_absent()
     tickers = ingest.universe(watchlist, "any").cache()
     listed = broadcast_if_small(tickers)
-    written = {"rows": 0}
+    deliveries = f"{checkpoint.rstrip('/')}_deliveries"
 
     def load(batch: DataFrame, batch_id: int) -> None:
         rows = batch.join(listed, "ticker", "left_semi")
         normalized = ingest.normalize_delivery(rows, keep=("batch_id", "received_at")).cache()
         try:
             ingest.check_storable(normalized)
-            first = ingest.first_delivery(ingest.conform(normalized))
-            written["rows"] += bronze.insert_if_absent(first)
+            ingest.first_delivery(ingest.conform(normalized)).write.mode("append").parquet(deliveries)
         finally:
             normalized.unpersist()
 
@@ -80,4 +81,7 @@ def incremental_ingest(
     tickers.unpersist()
     if query.exception() is not None:
         raise query.exception()
-    return written["rows"]
+    if not path_exists(spark, deliveries):
+        return 0
+    # Also without new files: an earlier run may have ended before it published what it took.
+    return bronze.publish_streamed(ingest.first_delivery(spark.read.parquet(deliveries)))
