@@ -83,7 +83,11 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     keys = (_own_keys(edits).alias("own"), _looked_up(edits).alias("other"))
     known = long_lines.select("h", *keys).groupBy("h").agg(F.any_value("own").alias("own"), F.any_value("other").alias("other"))
     # First, which lines share a segment with another at all; only those need their texts.
-    some = checkpointed(_found(known, F.col("h") != F.col("h2"), F.col("h") != F.col("h2")))
+    index, looked = known.select(F.explode("own").alias("key"), "h"), known.select(F.explode("other").alias("key2"), F.col("h").alias("h2"))
+    other_line = (F.col("key") == F.col("key2")) & (F.col("h") != F.col("h2"))
+    held = checkpointed(index.join(looked, other_line, "left_semi").distinct())
+    looking = long_lines.select(F.col("h").alias("h2"), F.explode(_looked_up(edits)).alias("key2")).join(broadcast_if_small(held), other_line, "left_semi")
+    some = checkpointed(held.select("h").union(looking.select("h2")).distinct())
     texts = long_lines.join(broadcast_if_small(some), "h", "left_semi").groupBy("h").agg(F.min(place).alias("first"), F.any_value("line").alias("line"), F.any_value("size").alias("size"))
     close = F.levenshtein("line", "line2", edits) >= 0
     near = _found(texts.select("h", "first", "line", *keys), (F.col("first") > F.col("first2")) & close, (F.col("first2") > F.col("first")) & close)
