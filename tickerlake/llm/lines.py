@@ -64,6 +64,16 @@ def _found(known: DataFrame, indexed: Column, looking: Column) -> DataFrame:
     return index.join(looked, same & indexed, "left_semi").select("h").union(looked.join(index, same & looking, "left_semi").select("h2")).distinct()
 
 
+def _pair_parity(line: Column) -> Column:
+    """64 bits: for each class of hashed character pairs, whether the line holds an odd number of them.
+
+    An edit takes away two pairs at most and adds two, so it changes four bits at most.
+    """
+    chars = F.split(line, "")
+    pairs = F.zip_with(chars, F.slice(chars, F.lit(2), F.size(chars)), lambda x, y: F.xxhash64(x, y))
+    return F.aggregate(pairs, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(h, F.lit(64)).cast("int"))))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).withColumns({"size": F.char_length("line"), "h": F.xxhash64("line")})
 
@@ -89,8 +99,9 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     looking = long_lines.select(F.col("h").alias("h2"), F.explode(_looked_up(edits)).alias("key2")).join(broadcast_if_small(held), other_line, "left_semi")
     some = checkpointed(held.select("h").union(looking.select("h2")).distinct())
     texts = long_lines.join(broadcast_if_small(some), "h", "left_semi").groupBy("h").agg(F.min(place).alias("first"), F.any_value("line").alias("line"), F.any_value("size").alias("size"))
-    close = F.levenshtein("line", "line2", edits) >= 0
-    near = _found(texts.select("h", "first", "line", *keys), (F.col("first") > F.col("first2")) & close, (F.col("first2") > F.col("first")) & close)
+    # Few lines that share a segment are close; comparing 64 bits first rules out most others.
+    close = (F.bit_count(F.col("parity").bitwiseXOR(F.col("parity2"))) <= 4 * edits) & (F.levenshtein("line", "line2", edits) >= 0)
+    near = _found(texts.select("h", "first", "line", _pair_parity(F.col("line")).alias("parity"), *keys), (F.col("first") > F.col("first2")) & close, (F.col("first2") > F.col("first")) & close)
 
     places = long_lines.select("h", "doc_id", "at")
     first = places.groupBy("h").agg(F.min(place).alias("first"), F.count("*").alias("n"))
