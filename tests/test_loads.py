@@ -307,3 +307,26 @@ def test_second_snapshot_replaces_the_first_whole(spark):
     mart.write(spark.createDataFrame([(1, "old"), (2, "old")], "k int, v string"))
     mart.write(spark.createDataFrame([(3, "new")], "k int, v string"))
     assert sorted(map(tuple, mart.read().collect())) == [(3, "new")]
+
+
+def test_load_that_fails_midway_leaves_the_table_as_it_was(spark):
+    batch = spark.createDataFrame(
+        [(dt.date(2024, 1, 2), "A"), (dt.date(2024, 2, 2), "B")], "date date, symbol string"
+    ).selectExpr("*", *[f"cast(1 as decimal(12,4)) {c}" for c in ("open", "high", "low", "close")], "1L volume")
+    bronze = fresh_bronze(spark)
+    broken = F.when(F.col("symbol") == "B", F.raise_error(F.lit("made up for the test")).cast("timestamp")).otherwise(F.current_timestamp())
+    with pytest.raises(Exception, match="made up for the test"):
+        bronze.append(batch, loaded_at=broken)
+    assert bronze.row_count() == 0
+    assert bronze.append(batch) == 2
+    assert bronze.row_count() == 2
+
+
+@pytest.mark.parametrize("symbol", [None, "X" * 21])
+def test_table_refuses_missing_and_long_symbols(spark, symbol):
+    batch = spark.createDataFrame([(dt.date(2024, 1, 2), symbol)], "date date, symbol string")
+    batch = batch.selectExpr("*", *[f"cast(1 as decimal(12,4)) {c}" for c in ("open", "high", "low", "close")], "1L volume")
+    bronze = fresh_bronze(spark)
+    with pytest.raises(ingest.StorageLimitError):
+        bronze.append(batch)
+    assert bronze.row_count() == 0

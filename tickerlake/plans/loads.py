@@ -112,10 +112,13 @@ def daily_load(feed: DataFrame, batches: DataFrame, watchlist: DataFrame, bronze
 def insert_all_deliveries(feed: DataFrame, watchlist: DataFrame, bronze: BronzeTable, universe: str = "any", loaded_at=None) -> int:
     """Insert-if-absent of every delivered bar whose ticker is listed, all batch kinds."""
     rows = ingest.universe_filter(feed, watchlist, universe)
-    normalized = ingest.normalize_delivery(rows, keep=("batch_id", "received_at"))
-    ingest.check_storable(normalized)
-    first = ingest.first_delivery(ingest.conform(normalized))
-    return bronze.insert_if_absent(first, loaded_at)
+    normalized = ingest.normalize_delivery(rows, keep=("batch_id", "received_at")).persist()
+    try:
+        ingest.check_storable(normalized)
+        first = ingest.first_delivery(ingest.conform(normalized))
+        return bronze.insert_if_absent(first, loaded_at)
+    finally:
+        normalized.unpersist()
 
 
 def quarantined_load(feed: DataFrame, watchlist: DataFrame, bronze: BronzeTable, quarantine: SnapshotTable, loaded_at=None) -> LoadReport:

@@ -5,6 +5,8 @@ has no unique index, so key rules are checked before writing: a strict
 append rejects any repeated or existing ``(date, symbol)``, and
 insert-if-absent writes only keys not yet stored, looking only at the months
 the batch touches (partition pruning). One writer at a time is assumed.
+Each load is written to a folder that readers skip and gets its final name once it
+is complete, so a load that fails midway leaves the table as it was.
 
 Marts are published as snapshots: each rebuild writes a new folder and marks it
 complete; readers take the newest complete one, so a failed rebuild leaves the
@@ -21,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake import schemas
+from tickerlake.operators.ingest import check_storable
 from tickerlake.operators.joins import broadcast_if_small
 from tickerlake.session import checkpointed
-from tickerlake.sources.files import list_dirs, path_exists, read_text, write_marker
+from tickerlake.sources.files import list_dirs, path_exists, read_text, rename, write_marker
 
 PARTITION_COLUMN = "month"
 BRONZE_COLUMNS = [f.name for f in schemas.BRONZE.fields]
@@ -69,7 +72,7 @@ class BronzeTable:
         if self.exists():
             return False
         rows = initial if initial is not None else self.spark.createDataFrame([], schemas.BRONZE)
-        self._write(rows.select(BRONZE_COLUMNS), mode="errorifexists")
+        self._write(rows.select(BRONZE_COLUMNS))
         return True
 
     def _own(self) -> DataFrame:
@@ -113,14 +116,18 @@ class BronzeTable:
         self.streamed.write(stamped.select(BRONZE_COLUMNS))
         return self._streamed_bars().count() - known
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame) -> None:
+        """Add ``rows`` to the table, all or none. Rows that break its limits raise an error."""
+        check_storable(rows)
+        load = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        hidden = f"{self.path}/_loading-{load}"
         (
             rows.withColumn(PARTITION_COLUMN, month_of())
             .hint("rebalance", PARTITION_COLUMN)
-            .write.mode(mode)
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(self.path)
+            .write.partitionBy(PARTITION_COLUMN)
+            .parquet(hidden)
         )
+        rename(self.spark, hidden, f"{self.path}/load={load}")
 
     def _stored_keys_for(self, batch: DataFrame) -> DataFrame:
         """Stored keys in the months the batch touches: partition pruning on this
@@ -142,16 +149,17 @@ class BronzeTable:
 
         ``batch`` has the stored columns without ``loaded_at``. Returns rows written.
         """
-        batch = batch.select(KEY + ["open", "high", "low", "close", "volume"])
-        repeated = batch.groupBy(KEY).count().filter("count > 1").limit(1).count()
-        if repeated:
-            raise DuplicateKeyError("a (date, symbol) repeats in the batch")
-        clash = batch.join(broadcast_if_small(self._stored_keys_for(batch)), KEY, "left_semi").limit(1).count()
-        if clash:
-            raise DuplicateKeyError("a (date, symbol) of the batch is already stored")
-        stamped = batch.withColumn("loaded_at", loaded_at if loaded_at is not None else F.current_timestamp())
-        self._write(stamped.select(BRONZE_COLUMNS), mode="append")
-        return batch.count()
+        batch = batch.select(KEY + ["open", "high", "low", "close", "volume"]).persist()
+        try:
+            if not batch.groupBy(KEY).count().filter("count > 1").isEmpty():
+                raise DuplicateKeyError("a (date, symbol) repeats in the batch")
+            if not batch.join(self._stored_keys_for(batch), KEY, "left_semi").isEmpty():
+                raise DuplicateKeyError("a (date, symbol) of the batch is already stored")
+            stamped = batch.withColumn("loaded_at", loaded_at if loaded_at is not None else F.current_timestamp())
+            self._write(stamped.select(BRONZE_COLUMNS))
+            return batch.count()
+        finally:
+            batch.unpersist()
 
     def insert_new(self, first: DataFrame, loaded_at=None) -> tuple[DataFrame, int]:
         """Write the bars whose key is not stored yet; stored bars always win.
@@ -168,7 +176,7 @@ class BronzeTable:
         staged = checkpointed(staged.select(BRONZE_COLUMNS))
         n = staged.count()
         if n:
-            self._write(staged, mode="append")
+            self._write(staged)
         return staged, n
 
     def insert_if_absent(self, first: DataFrame, loaded_at=None) -> int:

@@ -25,6 +25,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.rename(hpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not rename {path} to {target}")
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     fs, hpath = _fs_and_path(spark, path)
     out = fs.create(hpath, True)
