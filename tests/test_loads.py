@@ -330,3 +330,22 @@ def test_table_refuses_missing_and_long_symbols(spark, symbol):
     with pytest.raises(ingest.StorageLimitError):
         bronze.append(batch)
     assert bronze.row_count() == 0
+
+
+def test_gated_load_refuses_whole_batches(spark):
+    day, other = dt.date(2024, 5, 2), dt.date(2024, 5, 3)
+    feed = feed_rows(spark, [
+        (1, "A.NS", day, 1.0, 1.0, 1.0, 1.0, 5.0, 1),
+        (1, "A.NS", other, 0.0, 1.0, 2.0, NAN, 5.0, 1),
+        (2, "A.NS", day, 2.0, 2.0, 2.0, 2.0, 5.0, 2),
+    ])
+    batches = spark.createDataFrame(
+        [(i, "daily", other, 2, dt.datetime(2024, 5, 3), ["A.NS"]) for i in (1, 2, 3)], schemas.FETCH_BATCHES
+    )
+    bronze = fresh_bronze(spark)
+    refusals = SnapshotTable(spark, tempfile.mkdtemp(prefix="refused-") + "/checks")
+    for written in (1, 0):
+        assert loads.gated_load(feed, batches, watch_a(spark), bronze, refusals).written == written
+        assert [(r["date"], r["close"]) for r in bronze.read().collect()] == [(day, D("2.0000"))]
+    failed = {(r["batch_id"], r["check"]) for r in refusals.read().collect()}
+    assert failed == {(1, "positive_prices"), (1, "high_low"), (1, "critical_nulls"), (3, "non_empty")}

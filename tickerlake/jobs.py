@@ -250,6 +250,15 @@ def missing_tickers(spark: SparkSession, folder: str) -> DataFrame:
     return quality.missing_tickers(tables.bar_feed(spark, folder), tables.fetch_batches(spark, folder))
 
 
+def gated_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored bars after loading only the fetch batches that pass every quality check."""
+    run = new_run_dir(spark, "gated-load")
+    bronze = _working_bronze(spark, folder, "gated-load", run)
+    refusals = SnapshotTable(spark, f"{run}/refused_batches")
+    loads.gated_load(tables.bar_feed(spark, folder), tables.fetch_batches(spark, folder), tables.watchlist(spark, folder), bronze, refusals)
+    return bronze.read()
+
+
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine failing rows, load the clean ones, return the quarantine table as read back."""
     run = new_run_dir(spark, "quarantine")

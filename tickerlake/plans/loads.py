@@ -121,6 +121,21 @@ def insert_all_deliveries(feed: DataFrame, watchlist: DataFrame, bronze: BronzeT
         normalized.unpersist()
 
 
+def gated_load(feed: DataFrame, batches: DataFrame, watchlist: DataFrame, bronze: BronzeTable, refusals: SnapshotTable, loaded_at=None) -> LoadReport:
+    """Insert-if-absent of the batches that pass all four gate checks; the others write nothing.
+
+    ``refusals`` gets every failed check of every refused batch before anything is loaded.
+    """
+    checks = quality.gate_checks(quality.batch_profile(feed, batches))
+    refusals.write(checks.filter(~F.col("passed")))
+    refused = refusals.read()
+    accepted = batches.select("batch_id").join(refused, "batch_id", "left_anti")
+    report = LoadReport(failed_batches=refused.select("batch_id").distinct())
+    report.written = insert_all_deliveries(feed.join(accepted, "batch_id", "left_semi"), watchlist, bronze, loaded_at=loaded_at)
+    log.info("gated load refused %d batches and wrote %d bars", report.failed_batches.count(), report.written)
+    return report
+
+
 def quarantined_load(feed: DataFrame, watchlist: DataFrame, bronze: BronzeTable, quarantine: SnapshotTable, loaded_at=None) -> LoadReport:
     """Set failing delivered rows aside in ``quarantine`` with their reasons, then
     insert-if-absent the clean rows of listed tickers, so one bad row never
