@@ -21,10 +21,13 @@ SURE_LANGUAGE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents whose language is known; lang is set where it was missing."""
+    """Keeps documents whose language is known; lang is set where it was missing.
+
+    Rows without doc_id go; a row that is repeated stays repeated.
+    """
     model = language.fit(language.sample(docs))
     found = language.identify(docs, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= SURE_LANGUAGE))
-    named = docs.join(found.select("doc_id", "lang_pred"), "doc_id")
+    named = docs.join(found.groupBy("doc_id").agg(F.min("lang_pred").alias("lang_pred")), "doc_id")
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

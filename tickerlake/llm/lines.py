@@ -114,7 +114,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
 
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with the lines of :func:`repeated_lines` taken out of text; all columns and rows stay."""
-    removed = repeated_lines(docs, edits, min_chars).where(F.size("removed") > 0).select("doc_id", "removed")
+    removed = repeated_lines(docs, edits, min_chars).where(F.size("removed") > 0).select("doc_id", "removed").distinct()
     cut = docs.join(removed, "doc_id", "left").withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("text", "\n")))
     stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     kept = F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n")
