@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.functions.normalize import symbol_of
-from tickerlake.operators import analytics, indicators, ingest, panels, quality
+from tickerlake.operators import analytics, indicators, ingest, panels, performance, quality
 from tickerlake.plans import loads, marts, models
 from tickerlake.session import new_run_dir
 from tickerlake.sources import tables, vendor
@@ -573,3 +573,35 @@ def sector_rotation(spark: SparkSession, folder: str) -> DataFrame:
     """Per month and sector: bars, mean return and rank among sectors."""
     rows = indicators.add_daily_return(staged(spark, folder)).select("date", "symbol", "daily_return_pct")
     return analytics.sector_rotation(rows, tables.sector_map(spark, folder))
+
+
+def period_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly and monthly bars of each symbol."""
+    return performance.period_bars(staged(spark, folder))
+
+
+def risk_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's yearly volatility, worst fall from a peak and beta."""
+    return performance.risk_profile(staged(spark, folder), CHART_SYMBOL)
+
+
+def signal_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns in the 5 and 20 bars after each RSI and trend signal."""
+    return performance.signal_backtest(indicator_rows(spark, folder))
+
+
+def total_return_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Price return and total return of each stock, from closes as traded."""
+    return performance.total_return_index(tables.unadjusted_bars(spark, folder))
+
+
+def bar_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered version of each bar and when it was valid; fails on a price that cannot be stored."""
+    return performance.bar_version_history(ingest.storable_prices(_normalized_feed(spark, folder)))
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What loading every delivery does with the rows of each batch."""
+    return quality.load_reconciliation(
+        tables.bar_feed(spark, folder), tables.fetch_batches(spark, folder), tables.watchlist(spark, folder), tables.price_history(spark, folder)
+    )

@@ -20,9 +20,8 @@ from tickerlake.functions.normalize import (
     symbol_of,
 )
 from tickerlake.operators.joins import broadcast_if_small
-from tickerlake.schemas import CANONICAL_COLUMNS, MAX_SYMBOL_LENGTH, PRICE, VENDOR_FIELDS
+from tickerlake.schemas import CANONICAL_COLUMNS, MAX_SYMBOL_LENGTH, PRICE, VENDOR_FIELDS, VENDOR_PRICE_FIELDS
 
-VENDOR_PRICE_FIELDS = ["Open", "High", "Low", "Close"]
 LONG_COLUMNS = ["ticker", "Date"] + VENDOR_FIELDS
 
 
@@ -152,6 +151,13 @@ def check_storable(normalized: DataFrame) -> None:
         raise StorageLimitError(f"delivery cannot be stored: {failed}")
 
 
+def storable_prices(normalized: DataFrame) -> DataFrame:
+    """Prices in the stored type; reading a row with one out of range fails the job, without a pass of its own."""
+    failure = F.raise_error(F.lit("a delivered price is too large to be stored")).cast(PRICE)
+    prices = {c: F.when(price_out_of_range(c), failure).otherwise(F.col(c).cast(PRICE)) for c in ["open", "high", "low", "close"]}
+    return normalized.withColumns(prices)
+
+
 def conform(normalized: DataFrame) -> DataFrame:
     """Cast normalised rows to the stored column types (after :func:`check_storable`)."""
     extra = [c for c in normalized.columns if c not in CANONICAL_COLUMNS]

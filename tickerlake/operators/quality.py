@@ -7,11 +7,15 @@ Every per-batch figure comes from one aggregation of the feed by ``batch_id``
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions.normalize import is_missing, local_date, symbol_of, utc_date
+from tickerlake.functions.normalize import is_missing, local_date, nan_to_null, symbol_of, utc_date
 from tickerlake.operators.joins import broadcast_if_small
+from tickerlake.schemas import MAX_SYMBOL_LENGTH, PRICE_LIMIT, VENDOR_PRICE_FIELDS
 
 CHECKS = ("non_empty", "positive_prices", "high_low", "critical_nulls")
 ROW_CHECKS = ("positive_prices", "high_low", "critical_nulls")
@@ -183,3 +187,38 @@ def landing_quality(feed: DataFrame) -> DataFrame:
             F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"),
         )
     )
+
+
+def load_reconciliation(feed: DataFrame, batches: DataFrame, watchlist: DataFrame, stored: DataFrame) -> DataFrame:
+    """What loading all deliveries does with the rows of each batch; the five counts add up to ``delivered``.
+
+    A row counts under the first that applies: its ticker is not listed, it
+    cannot be stored, its bar is stored already, it is the bar's first delivery,
+    or it repeats one. Batches without rows have zeros.
+    """
+    # From here on a double rounds to the limit at four places.
+    limit = F.lit(PRICE_LIMIT - 0.00005)
+    too_big = reduce(or_, (F.coalesce(F.abs(nan_to_null(c)) >= limit, F.lit(False)) for c in VENDOR_PRICE_FIELDS))
+    symbol = symbol_of("ticker")
+    listed = watchlist.select("ticker").distinct().withColumn("listed", F.lit(True))
+    rows = feed.join(broadcast_if_small(listed), "ticker", "left").select(
+        "batch_id",
+        "received_at",
+        local_date("Date").alias("date"),
+        symbol.alias("symbol"),
+        F.when(F.col("listed").isNull(), "outside_universe").when(too_big | (F.length(symbol) > MAX_SYMBOL_LENGTH), "rejected").alias("fate"),
+    )
+    # Copies within a batch are counted before anything else is shuffled by bar.
+    counted = rows.groupBy("date", "symbol", "batch_id", "received_at", "fate").agg(F.count("*").alias("n"))
+    known = stored.select("date", "symbol").distinct().withColumn("stored", F.lit(True))
+    judged = counted.join(known, ["date", "symbol"], "left").withColumn("fate", F.coalesce("fate", F.when(F.col("stored"), "already_stored"), F.lit("new")))
+    order = Window.partitionBy("date", "symbol", "fate").orderBy("received_at", "batch_id")
+    first = ((F.col("fate") == "new") & (F.row_number().over(order) == 1)).cast("long")
+    fates = ("outside_universe", "rejected", "already_stored")
+    sums = judged.withColumn("inserted", first).groupBy("batch_id").agg(
+        F.sum("n").alias("delivered"),
+        *(F.sum(F.when(F.col("fate") == f, F.col("n"))).alias(f) for f in fates),
+        F.sum("inserted").alias("inserted"),
+        F.sum(F.when(F.col("fate") == "new", F.col("n") - F.col("inserted"))).alias("repeated"),
+    )
+    return batches.select("batch_id").join(sums, "batch_id", "left").na.fill(0, sums.columns[1:])

@@ -21,7 +21,8 @@ MAX_SYMBOL_LENGTH = 20
 # Stored prices are decimal(12,4): an absolute value of 10^8 or more does not fit.
 PRICE_LIMIT = 10**8
 
-VENDOR_FIELDS = ["Open", "High", "Low", "Close", "Volume"]
+VENDOR_PRICE_FIELDS = ["Open", "High", "Low", "Close"]
+VENDOR_FIELDS = [*VENDOR_PRICE_FIELDS, "Volume"]
 CANONICAL_COLUMNS = ["date", "symbol", "open", "high", "low", "close", "volume"]
 PRICE_COLUMNS = ["open", "high", "low", "close"]
 
@@ -123,6 +124,16 @@ BRONZE = T.StructType(
     ]
 )
 
+UNADJUSTED_BARS = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("close", PRICE),
+        T.StructField("dividend", PRICE),
+        T.StructField("split", PRICE),
+    ]
+)
+
 STAGED = T.StructType([f for f in BRONZE.fields if f.name != "loaded_at"])
 
 INDICATOR_COLUMNS = [

@@ -13,6 +13,7 @@ TABLE_SCHEMAS = {
     "sector_map": schemas.SECTOR_MAP,
     "wide_download": schemas.WIDE_DOWNLOAD,
     "price_history": schemas.BRONZE,
+    "unadjusted_bars": schemas.UNADJUSTED_BARS,
 }
 
 
@@ -47,3 +48,7 @@ def wide_download(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "price_history")
+
+
+def unadjusted_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "unadjusted_bars")

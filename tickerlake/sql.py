@@ -56,6 +56,12 @@ SQL_FILES: dict[str, tuple[str, str]] = {
     "range_52_week": ("tickerlake.operators", "range_52_week.sql"),
     "volume_spikes": ("tickerlake.operators", "volume_spikes.sql"),
     "sector_rotation": ("tickerlake.operators", "sector_rotation.sql"),
+    "period_bars": ("tickerlake.operators", "period_bars.sql"),
+    "risk_profile": ("tickerlake.operators", "risk_profile.sql"),
+    "signal_backtest": ("tickerlake.operators", "signal_backtest.sql"),
+    "total_return_index": ("tickerlake.operators", "total_return_index.sql"),
+    "bar_version_history": ("tickerlake.operators", "bar_version_history.sql"),
+    "load_reconciliation": ("tickerlake.operators", "load_reconciliation.sql"),
 }
 
 # Statements that only serve as building blocks of others.
