@@ -84,6 +84,14 @@ def test_quality(docs, nothing):
     assert quality.quality(nothing, nothing).count() == 0
 
 
+def test_quality_weights_do_not_depend_on_corpus_size(spark, docs):
+    trusted = docs.where("doc_id = 4")
+    larger = docs.crossJoin(spark.range(50).withColumnRenamed("id", "copy")).selectExpr("doc_id + 100 * copy AS doc_id", "text", "lang")
+    small, large = (rows(quality.ngram_weights(d, trusted), "bucket") for d in (docs, larger))
+    assert small.keys() == large.keys() and min(r["weight"] for r in small.values()) < 0
+    assert all(large[b]["weight"] == pytest.approx(r["weight"]) for b, r in small.items())
+
+
 def test_licenses(spark, nothing):
     texts = ["Released under the MIT License.", "MIT license, mit-license", "licensed under CC BY-NC 4.0", "a license", None]
     found = rows(licenses.licenses(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)))

@@ -15,8 +15,8 @@ from tickerlake.operators.joins import broadcast_if_small
 
 #: Hashed n-gram classes; also the most rows that the table of weights can have.
 BUCKETS = 1 << 16
-#: Added to each class's count, so that no ratio is without bound.
-SMOOTHING = 100.0
+#: Added to a class's count in trusted text and to the count expected there, so that it takes some evidence to move a weight from 0.
+SMOOTHING = 5.0
 #: Documents below this mean log-likelihood ratio are not kept.
 THRESHOLD = -0.1
 MIN_WORDS = 10
@@ -93,14 +93,15 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The log-likelihood ratio of each n-gram class: bucket, weight. At most ``BUCKETS`` rows.
 
     ``trusted`` holds the doc_id of each trusted document. Without any, all weights are 0.
+    A class's count in trusted text is compared with the count expected there from its
+    share of the corpus, so a corpus of the same make-up gives the same weights at any size.
     """
     known = broadcast_if_small(trusted.select("doc_id").dropna().distinct().withColumn("t", F.lit(1)))
     counts = _ngrams(docs.join(known, "doc_id", "left"), "t").groupBy("bucket").agg(F.count("t").alias("target"), F.count("*").alias("corpus"))
     sums = counts.agg(F.sum("target"), F.sum("corpus")).first()
     if not sums[0]:
         return counts.select("bucket", F.lit(0.0).alias("weight"))
-    # The target's counts are scaled to the corpus's size, so that smoothing weighs alike on both.
-    ratio = (F.col("target") * (sums[1] / sums[0]) + SMOOTHING) / (F.col("corpus") + SMOOTHING)
+    ratio = (F.col("target") + SMOOTHING) / (F.col("corpus") * (sums[0] / sums[1]) + SMOOTHING)
     return counts.select("bucket", F.log(ratio).alias("weight"))
 
 
