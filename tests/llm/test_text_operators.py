@@ -64,11 +64,17 @@ def test_repeated_lines(spark, nothing):
     line = "This invented line is long enough to count."
     texts = [line, f"new\n{line}", line.replace("long", "lung"), line.replace("line", "l1n3s"), "short\nshort", None]
     found = rows(lines.repeated_lines(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)))
-    assert [found[i]["removed"] for i in range(6)] == [[], [1], [0], [], [], []]
+    assert [found[i]["removed"] for i in range(6)] == [[], [1], [0], [], [1], []]
     assert [found[i]["n_lines"] for i in range(6)] == [1, 2, 1, 1, 2, 0]
     assert lines.repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_go_only_if_equal(spark):
+    texts = ["All rights reserved.\n}\n\n版权所有", "}\n\nAll rights reserved.\nAll rights reserved!", "版权所有\n---\n---"]
+    found = rows(lines.repeated_lines(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)))
+    assert [found[i]["removed"] for i in range(3)] == [[], [2], [0]]
+
+
 def test_contamination(spark, docs, nothing):
     items = spark.createDataFrame([(7, PASSAGE.upper()), (8, "漢字"), (9, None), (10, "one")], "item_id long, text string")
     found = rows(decontamination.contamination(docs, items))

@@ -1,6 +1,6 @@
 """Removes lines that stand earlier in the corpus, word for word or almost.
 
-Almost means within two edits. A line is cut into one segment more than that, so
+Equal lines are found by hash. Almost means within two edits. A line is cut into one segment more than that, so
 an almost equal line holds at least one of the segments unchanged, at most two
 places off. Lines are indexed by length, segment number and segment; every line
 looks up the parts of itself that could be another line's segment. What is found
@@ -16,8 +16,10 @@ from tickerlake.operators.joins import broadcast_if_small
 from tickerlake.session import checkpointed
 
 EDITS = 2
-#: Shorter lines are never removed: within two edits of each other they may well mean different things.
+#: Shorter lines are removed only if they equal an earlier one: within two edits of each other they may well mean different things.
 MIN_CHARS = 30
+#: Shorter lines without a letter or digit, such as blank ones, brackets and rules, shape the text and stay.
+_WORD = r"[\p{L}\p{N}]"
 
 
 def _segment(size: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -83,8 +85,8 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
 
     Earlier means in a document with a smaller doc_id, or before it in the same
     one. A line repeats another if at most ``edits`` characters are changed, put
-    in or left out; all lines are judged on the input, and lines under
-    ``min_chars`` characters not at all. Returns doc_id, n_lines and removed
+    in or left out; a line under ``min_chars`` characters must hold a letter or
+    digit and equal the earlier one. All lines are judged on the input. Returns doc_id, n_lines and removed
     (line numbers from 0, sorted). Null text has no lines. An empty table gives
     an empty result.
     """
@@ -103,7 +105,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     close = (F.bit_count(F.col("parity").bitwiseXOR(F.col("parity2"))) <= 4 * edits) & (F.levenshtein("line", "line2", edits) >= 0)
     near = _found(texts.select("h", "first", "line", _pair_parity(F.col("line")).alias("parity"), *keys), (F.col("first") > F.col("first2")) & close, (F.col("first2") > F.col("first")) & close)
 
-    places = long_lines.select("h", "doc_id", "at")
+    places = _lines(docs).where((F.col("size") >= min_chars) | F.col("line").rlike(_WORD)).select("h", "doc_id", "at")
     first = places.groupBy("h").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     gone = first.join(near.withColumn("near", F.lit(True)), "h", "left").where("n > 1 or near")
     removed = places.join(gone, "h").where(F.col("near") | (place != F.col("first"))).groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("removed"))
