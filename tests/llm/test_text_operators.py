@@ -107,6 +107,16 @@ def test_licenses(spark, nothing):
     assert licenses.licenses(nothing).count() == 0
 
 
+def test_every_licence_of_a_text_is_labelled(spark):
+    stated = [(label, sentence) for label, sentence, _ in licenses.SENTENCES]
+    texts = [". ".join(s for _, s in stated), *(f"{a}. {b}. {c}" for (_, a), (_, b), (_, c) in itertools.combinations(stated, 3))]
+    labels = [{label for label, _ in stated}, *({x[0] for x in some} for some in itertools.combinations(stated, 3))]
+    # Common prose, so that the words of licences are the rare ones.
+    prose = [(-i, "you can use it and the source of any work with or without a free copy", None) for i in range(1, 300)]
+    found = rows(licenses.licenses(spark.createDataFrame([*prose, *((i, t, None) for i, t in enumerate(texts))], SCHEMA)))
+    assert [found[i]["labels"] for i in range(len(texts))] == [",".join(sorted(x)) for x in labels]
+
+
 def test_shards(docs, nothing):
     placed = [r.asDict() for r in sharding.shard(docs, 3).collect()]
     assert sorted(r["doc_id"] for r in placed) == list(range(len(TEXTS)))

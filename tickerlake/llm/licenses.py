@@ -1,7 +1,7 @@
 """Finds licence statements in texts with a positional index of rare words.
 
-Each licence is given by sentences that state it. A text's rarest licence words
-are looked up in that index; words that stand at the same distance from each
+Each licence is given by sentences that state it. The rarest words of each
+sentence are looked up in that index; words that stand at the same distance from each
 other as in the sentence agree on where the sentence would begin. Enough
 agreement makes a candidate, which counts only if the licence's key phrase
 stands in the text.
@@ -32,7 +32,7 @@ SENTENCES = [
     ("cc-by", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4"),
 ]
 
-#: How many of its rarest licence words are looked up for each text.
+#: How many of its rarest words are looked up for each licence sentence.
 RAREST = 12
 #: Part of a sentence's looked-up words that must stand in place.
 AGREEMENT = 0.6
@@ -83,18 +83,18 @@ def licenses(docs: DataFrame) -> DataFrame:
     ranked = sorted(vocabulary, key=lambda w: (-rarity[w], w))
 
     # A sentence needs its own rarest words, so a text without any of these can't match one.
-    index = [(w, n, at) for n, (_, sentence, _) in enumerate(SENTENCES) for at, w in enumerate(sentence.split())]
+    rarest = [sorted(set(sentence.split()), key=ranked.index)[:RAREST] for _, sentence, _ in SENTENCES]
+    index = [(w, n, at) for n, (_, sentence, _) in enumerate(SENTENCES) for at, w in enumerate(sentence.split()) if w in rarest[n]]
     needed = sorted({w for _, sentence, key in SENTENCES for w in [min(key.split(), key=ranked.index)]} | {"license"})
     near = docs.where(F.lower("text").rlike(rf"(?:^|[\x00-\x2F\x3A-\x60\x7B-\x7F])(?:{"|".join(needed)})(?:$|[\x00-\x2F\x3A-\x60\x7B-\x7F])"))
     near = near.select("doc_id", plain_words(F.translate("text", _UPPER, _LOWER)).alias("words"))
-    near = near.withColumn("rare", F.slice(F.array_intersect(F.lit(ranked), "words"), 1, RAREST))
+    near = near.withColumn("rare", F.array_intersect(F.lit(sorted({w for w, _, _ in index})), "words"))
 
     postings = F.broadcast(docs.sparkSession.createDataFrame(index, "word string, sentence int, place int"))
     hits = near.select("doc_id", "rare", F.posexplode("words").alias("at", "word")).where(F.array_contains("rare", F.col("word")))
     votes = hits.join(postings, "word").groupBy("doc_id", "sentence", (F.col("at") - F.col("place")).alias("begin"))
     votes = votes.agg(F.count_distinct("at").alias("agree"), F.first("rare").alias("rare"))
-    lengths = F.array(*(F.array(*map(F.lit, s.split())) for _, s, _ in SENTENCES))
-    wanted = F.size(F.array_intersect(F.get(lengths, F.col("sentence")), "rare"))
+    wanted = F.size(F.array_intersect(F.get(F.array(*map(F.lit, rarest)), F.col("sentence")), "rare"))
     votes = votes.withColumn("share", F.least(F.lit(1.0), F.col("agree") / wanted)).where((F.col("share") >= AGREEMENT) & (F.col("agree") >= 2))
     best = votes.groupBy("doc_id").agg(F.collect_set("sentence").alias("sentences"), F.max("share").alias("score"))
 
