@@ -8,7 +8,7 @@ ASCII byte, so words never split a multi-byte character.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -61,12 +61,16 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _ranges(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:
-    """A position-independent hash of ``values[start:end]`` for each pair."""
+def range_hasher(values: np.ndarray, base: int = _WORD_BASE) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of (start, end) that gives a position-independent hash of ``values[start:end]`` for each pair."""
     power, inverse = _powers(base, max(10, int(len(values)).bit_length()))
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[: len(values)], out=total[1:])
-    return mixed((total[end] - total[start]) * inverse[start])
+    return lambda start, end: mixed((total[end] - total[start]) * inverse[start])
+
+
+def _ranges(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:
+    return range_hasher(values, base)(start, end)
 
 
 def slices(texts: pa.Array, rule: tuple[np.ndarray, np.ndarray], size: int = _SLICE_BYTES) -> Iterator[Words]:

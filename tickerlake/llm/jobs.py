@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import chat, decontamination, language, licenses, lines, near_duplicates, pieces, quality, sharding, substrings
+from tickerlake.llm import chat, decontamination, language, licenses, lines, near_duplicates, pieces, quality, sharding, substrings, toxicity
+from tickerlake.operators.joins import broadcast_if_small
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +82,12 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every document that repeat an earlier line, up to two edits."""
     return lines.repeated_lines(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of four fifths of the documents."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    found = toxicity.score(docs, toxicity.fit(docs.where(~held_out).join(broadcast_if_small(labels), "doc_id")))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
