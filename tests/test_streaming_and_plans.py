@@ -164,6 +164,32 @@ def test_incremental_refresh_patches_only_changed_symbols(spark):
     assert written.filter(F.col("date") < F.lit(dt.date(2020, 1, 8))).count() == 0
 
 
+def test_sector_refresh_rewrites_only_changed_dates(spark, monkeypatch):
+    rows = series_rows()
+    sectors = spark.createDataFrame([("up", "x"), ("down", "x")], schemas.SECTOR_MAP)
+    tables = marts.MartTables.at(spark, tempfile.mkdtemp(prefix="sector-") + "/m")
+    marts.publish_marts(spark.createDataFrame(rows, schemas.STAGED), sectors, tables)
+    last = max(r[0] for r in rows if r[1] == "up")
+    extra = [(last + dt.timedelta(days=k), "up", *[D("170")] * 4, 1000) for k in (1, 3)]
+    loaded = spark.createDataFrame(rows + extra, schemas.STAGED)
+    new_keys = spark.createDataFrame([(d, s) for d, s, *_ in extra], "date date, symbol string")
+    before = tables.indicators.current_path(), tables.sectors.current_path()
+    with monkeypatch.context() as broken:
+        broken.setattr(models, "mart_sector_performance", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            marts.incremental_sector_refresh(tables, loaded, new_keys, sectors)
+    assert (tables.indicators.current_path(), tables.sectors.current_path()) == before
+
+    refreshed = marts.incremental_sector_refresh(tables, loaded, new_keys, sectors)
+    full = models.mart_sector_performance(models.mart_technical_indicators(loaded), sectors)
+    assert sorted(map(str, refreshed.collect())) == sorted(map(str, full.collect()))
+    written = spark.read.parquet(f"{tables.sectors.current_path()}/rows")
+    assert {r["date"] for r in written.collect()} == {d for d, *_ in extra}
+    patched = tables.sectors.current_path()
+    marts.incremental_sector_refresh(tables, loaded, new_keys.limit(0), sectors)
+    assert tables.sectors.current_path() == patched
+
+
 def test_hot_keys_are_combined_before_the_shuffle(spark, data_root):
     folder = f"{data_root}/sf0.01"
     feed = spark.read.schema(schemas.BAR_FEED).parquet(table_path(folder, "bar_feed"))

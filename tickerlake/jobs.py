@@ -504,6 +504,13 @@ def daily_load(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.read()
 
 
+def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored bars after the newest clean deliveries replaced older bars; replaced bars are logged."""
+    bronze = _working_bronze(spark, folder, "corrections")
+    loads.apply_corrections(tables.bar_feed(spark, folder), tables.watchlist(spark, folder), bronze)
+    return bronze.read()
+
+
 def load_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Daily load, then both marts rebuilt in full; returns the indicator mart."""
     run = new_run_dir(spark, "daily-run")
@@ -527,6 +534,18 @@ def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return marts.incremental_refresh(mart, models.stg_stock_prices(bronze.read()), report.new_rows)
 
 
+def incremental_sector_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build both marts, run the daily load, then rewrite only the dates that the new bars change."""
+    run = new_run_dir(spark, "sector-refresh")
+    bronze = _working_bronze(spark, folder, "sector-refresh", run)
+    out, sectors = marts.MartTables.at(spark, run), tables.sector_map(spark, folder)
+    marts.publish_marts(models.stg_stock_prices(bronze.read()), sectors, out)
+    report = loads.daily_load(
+        tables.bar_feed(spark, folder), tables.fetch_batches(spark, folder), tables.watchlist(spark, folder), bronze
+    )
+    return marts.incremental_sector_refresh(out, models.stg_stock_prices(bronze.read()), report.new_rows, sectors)
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -158,6 +158,31 @@ def storable_prices(normalized: DataFrame) -> DataFrame:
     return normalized.withColumns(prices)
 
 
+def storable(normalized: DataFrame) -> DataFrame:
+    """``storable_prices`` that also fails on a missing date or symbol and on a symbol too long to be stored.
+
+    For streams, where the rows cannot be counted beforehand.
+    """
+    failure = F.raise_error(F.lit("a delivered bar has no date or symbol, or its symbol is too long to be stored")).cast("string")
+    fits = F.col("date").isNotNull() & (F.length("symbol") <= MAX_SYMBOL_LENGTH)
+    return storable_prices(normalized).withColumn("symbol", F.when(fits, F.col("symbol")).otherwise(failure))
+
+
+def clean_deliveries(normalized: DataFrame) -> DataFrame:
+    """Deliveries with every price and the volume present, prices above zero, and high not below low."""
+    keep = F.col("volume").isNotNull() & (F.col("high") >= F.col("low"))
+    for c in ["open", "high", "low", "close"]:
+        keep = keep & (F.col(c) > 0)
+    return normalized.filter(keep)
+
+
+def newest_delivery(deliveries: DataFrame) -> DataFrame:
+    """One row per ``(date, symbol)``: the delivery received last, then the greatest batch id."""
+    values = ["received_at", "batch_id", "open", "high", "low", "close", "volume"]
+    newest = deliveries.groupBy("date", "symbol").agg(F.max(F.struct(*values)).alias("_newest"))
+    return newest.select("date", "symbol", *[F.col(f"_newest.{v}").alias(v) for v in values])
+
+
 def conform(normalized: DataFrame) -> DataFrame:
     """Cast normalised rows to the stored column types (after :func:`check_storable`)."""
     extra = [c for c in normalized.columns if c not in CANONICAL_COLUMNS]

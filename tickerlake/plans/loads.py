@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.operators import ingest, quality
+from tickerlake.session import checkpointed
 from tickerlake.sources.bronze import BronzeTable, SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -121,6 +122,21 @@ def insert_all_deliveries(feed: DataFrame, watchlist: DataFrame, bronze: BronzeT
         normalized.unpersist()
 
 
+def apply_corrections(feed: DataFrame, watchlist: DataFrame, bronze: BronzeTable, loaded_at=None) -> int:
+    """Let the newest clean delivery of a bar replace the stored one, if it arrived after that was stored.
+
+    Bars not stored yet are added. The new bars and the log of what they
+    replaced (``BronzeTable.changes``) are published together. Running again
+    changes nothing, as every delivery is then older than the bar it led to.
+    Returns the number of bars written.
+    """
+    rows = ingest.universe_filter(feed, watchlist, "any")
+    normalized = ingest.normalize_delivery(rows, keep=("batch_id", "received_at"))
+    ingest.check_storable(normalized)
+    newest = checkpointed(ingest.conform(ingest.newest_delivery(ingest.clean_deliveries(normalized))))
+    return bronze.merge(newest, F.col("received_at") > F.col("old.loaded_at"), loaded_at=loaded_at)
+
+
 def gated_load(feed: DataFrame, batches: DataFrame, watchlist: DataFrame, bronze: BronzeTable, refusals: SnapshotTable, loaded_at=None) -> LoadReport:
     """Insert-if-absent of the batches that pass all four gate checks; the others write nothing.
 

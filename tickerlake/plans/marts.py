@@ -17,6 +17,8 @@ from tickerlake import schemas
 from tickerlake.operators.indicators import MA_LONG
 from tickerlake.operators.joins import broadcast_if_small
 from tickerlake.plans import models
+from tickerlake.plans.models import SECTOR_INPUTS
+from tickerlake.session import checkpointed
 from tickerlake.sources.bronze import SnapshotTable
 
 STAGING_VIEW = "stg_stock_prices"
@@ -125,3 +127,38 @@ def incremental_refresh(mart: SnapshotTable, staged: DataFrame, new_keys: DataFr
     rows, replaced = changed_rows(staged, new_keys)
     mart.write_patch(rows, replaced)
     return mart.read().select(schemas.INDICATOR_COLUMNS)
+
+
+def changed_dates(before: DataFrame, after: DataFrame, since: DataFrame) -> DataFrame:
+    """Dates on which an indicator row that the sector mart uses was added, changed or removed.
+
+    ``after`` holds the recomputed rows of the symbols in ``since``, from each one's ``from_date`` on.
+    """
+    used = F.struct(*[c for c in SECTOR_INPUTS if c not in ("date", "symbol")])
+    old = before.join(broadcast_if_small(since), "symbol").filter(F.col("date") >= F.col("from_date"))
+    both = old.select("date", "symbol", used.alias("old")).join(after.select("date", "symbol", used.alias("new")), ["date", "symbol"], "full")
+    return both.filter(~F.col("old").eqNullSafe(F.col("new"))).select("date").distinct()
+
+
+def incremental_sector_refresh(tables: MartTables, staged: DataFrame, new_keys: DataFrame, sector_map: DataFrame) -> DataFrame:
+    """Patch both stored marts with what new bars change; return the sector mart.
+
+    One new bar moves its symbol's later indicators and, through the sector mean
+    and the market rank, every row of the dates on which a return changed. So
+    the indicator mart is patched by symbol and the sector mart by whole dates;
+    dates without a changed row keep their stored rows. Readers see both patches
+    or, if either fails, the marts as they were. Without new bars nothing is written.
+    """
+    if new_keys.isEmpty():
+        return tables.read_sectors()
+    before = tables.read_indicators()
+    rows, since = changed_rows(staged, new_keys)
+    patch = tables.indicators.write_patch(rows, since, complete=False)
+    written, replaced = (staged.sparkSession.read.parquet(f"{patch}/{part}") for part in ("rows", "replaced"))
+    dates = checkpointed(changed_dates(before, written, replaced))
+    indicators = tables.indicators.read(at=patch)
+    on_dates = indicators.join(broadcast_if_small(dates), "date", "left_semi")
+    sectors = tables.sectors.write_patch(models.mart_sector_performance(on_dates, sector_map), dates, complete=False)
+    tables.indicators.mark_complete(patch)
+    tables.sectors.mark_complete(sectors)
+    return tables.read_sectors()

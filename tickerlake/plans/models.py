@@ -17,6 +17,11 @@ from tickerlake.functions.exact import div_half_away
 from tickerlake.operators import indicators as ind
 from tickerlake.operators.joins import broadcast_if_small
 
+# The indicator mart's columns that the sector mart is made from.
+SECTOR_INPUTS = [
+    "date", "symbol", "close", "daily_return_pct", "rsi_14", "rsi_signal", "trend_signal", "ma_20", "ma_50", "bb_upper", "bb_lower",
+]
+
 
 def stg_cast(bronze: DataFrame) -> DataFrame:
     """Stored bars cast to the staging types; values are unchanged."""
@@ -104,11 +109,5 @@ def add_cross_section(rows: DataFrame, ret: str = "daily_return_pct") -> DataFra
 
 def mart_sector_performance(indicators: DataFrame, sectors: DataFrame) -> DataFrame:
     """Sector mart: indicator rows with sector, sector mean return and market rank."""
-    rows = sector_join(
-        indicators.select(
-            "date", "symbol", "close", "daily_return_pct", "rsi_14", "rsi_signal", "trend_signal",
-            "ma_20", "ma_50", "bb_upper", "bb_lower",
-        ),
-        sectors,
-    )
+    rows = sector_join(indicators.select(SECTOR_INPUTS), sectors)
     return add_cross_section(rows).select(schemas.SECTOR_MART_COLUMNS)

@@ -36,6 +36,9 @@ def cluster_conf(total_cores: int) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Streams keep one row of state for each bar: on disk, with only changes written at each step.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 

@@ -8,6 +8,10 @@ the batch touches (partition pruning). One writer at a time is assumed.
 Each load is written to a folder that readers skip and gets its final name once it
 is complete, so a load that fails midway leaves the table as it was.
 
+A load may also replace stored bars. It then holds the new bars and, in the same
+folder, a list of what changed, so both appear together. Nothing stored is
+rewritten: readers take the newest version of the bars on those lists.
+
 Marts are published as snapshots: each rebuild writes a new folder and marks it
 complete; readers take the newest complete one, so a failed rebuild leaves the
 previous mart readable.
@@ -18,7 +22,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,11 +30,20 @@ from tickerlake import schemas
 from tickerlake.operators.ingest import check_storable
 from tickerlake.operators.joins import broadcast_if_small
 from tickerlake.session import checkpointed
-from tickerlake.sources.files import list_dirs, path_exists, read_text, rename, write_marker
+from tickerlake.sources.files import delete, list_dirs, path_exists, read_text, rename, write_marker
 
 PARTITION_COLUMN = "month"
 BRONZE_COLUMNS = [f.name for f in schemas.BRONZE.fields]
 KEY = ["date", "symbol"]
+VALUES = [c for c in BRONZE_COLUMNS if c not in KEY]
+# A load's folder name ends with these if it came from a stream, and if it replaced stored bars.
+STREAMED, REPLACING = "-streamed", "-replacing"
+CHANGES = "_changes"
+CHANGE_SCHEMA = T.StructType(
+    [f for f in schemas.BRONZE.fields if f.name in KEY]
+    + [T.StructField(f"{side}_{f.name}", f.dataType) for side in ("old", "new") for f in schemas.BRONZE.fields if f.name not in KEY]
+    + [T.StructField("load", T.StringType())]
+)
 
 
 class DuplicateKeyError(ValueError):
@@ -58,7 +71,7 @@ class BronzeTable:
 
     @property
     def schema(self) -> T.StructType:
-        return T.StructType(schemas.BRONZE.fields + [T.StructField(PARTITION_COLUMN, T.StringType())])
+        return T.StructType(schemas.BRONZE.fields + [T.StructField(c, T.StringType()) for c in ("load", PARTITION_COLUMN)])
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
@@ -84,65 +97,91 @@ class BronzeTable:
         return self.spark.read.schema(schemas.BRONZE).parquet(self.base)
 
     def read(self) -> DataFrame:
-        """Every stored row with the bronze columns (the partition column left out)."""
-        stored, streamed = self._loaded(), self._streamed_bars()
-        return stored if streamed is None else stored.unionByName(streamed)
-
-    def _loaded(self) -> DataFrame:
-        """The rows that batch loads wrote, and the base's."""
-        own = self._own().select(BRONZE_COLUMNS)
-        base = self._base()
-        return own if base is None else base.select(BRONZE_COLUMNS).unionByName(own)
-
-    @property
-    def streamed(self) -> SnapshotTable:
-        """The bars taken from streams, replaced whole when an earlier delivery turns up late."""
-        return SnapshotTable(self.spark, f"{self.path}_streamed")
-
-    def _streamed_bars(self) -> DataFrame | None:
-        if self.streamed.current_path() is None:
-            return None
-        return self.streamed.read(schemas.BRONZE).select(BRONZE_COLUMNS)
-
-    def publish_streamed(self, first: DataFrame, loaded_at=None) -> int:
-        """Make ``first`` (one row per key) the streamed bars, less those that loads stored.
-
-        Returns by how many rows the table grew.
-        """
-        before = self._streamed_bars()
-        new = first.select(KEY + ["open", "high", "low", "close", "volume"]).join(self._loaded().select(KEY), KEY, "left_anti")
-        stamped = new.withColumn("loaded_at", loaded_at if loaded_at is not None else F.current_timestamp())
-        known = 0 if before is None else before.count()
-        self.streamed.write(stamped.select(BRONZE_COLUMNS))
-        return self._streamed_bars().count() - known
-
-    def _write(self, rows: DataFrame) -> None:
-        """Add ``rows`` to the table, all or none. Rows that break its limits raise an error."""
+        """Every stored row with the bronze columns (the partition columns left out)."""
+        return self._newest(self._versions()).select(BRONZE_COLUMNS)
+
+    def _versions(self, months: list[str] | None = None, span: tuple | None = None) -> DataFrame:
+        """Every version of the stored bars and the ``load`` that brought it ('' for the base's), of some months if named."""
+        own, base = self._own(), self._base()
+        if months is not None:
+            own = own.filter(F.col(PARTITION_COLUMN).isin(months))
+        own = own.select(*BRONZE_COLUMNS, "load")
+        if base is None:
+            return own
+        if span is not None:
+            base = base.filter((F.col("date") >= F.lit(span[0])) & (F.col("date") <= F.lit(span[1])))
+        return base.select(*BRONZE_COLUMNS, F.lit("").alias("load")).unionByName(own)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        """``versions`` without those that a later load replaced."""
+        changes = self.changes()
+        if changes is None:
+            return versions
+        last = changes.groupBy(KEY).agg(F.max("load").alias("last"))
+        joined = versions.join(broadcast_if_small(last), KEY, "left")
+        return joined.filter(F.col("last").isNull() | (F.col("load") >= F.col("last"))).drop("last")
+
+    def changes(self) -> DataFrame | None:
+        """Each replaced bar with its old and new values and the load that did it; None if nothing was ever replaced."""
+        folders = [f"{self.path}/{d}/{CHANGES}" for d in list_dirs(self.spark, self.path) if d.startswith("load=") and d.endswith(REPLACING)]
+        return self.spark.read.schema(CHANGE_SCHEMA).parquet(*folders) if folders else None
+
+    def _write(self, rows: DataFrame, changes: DataFrame | None = None, kind: str = "") -> None:
+        """Add ``rows`` to the table, and ``changes`` to its log, all or none. Rows that break its limits raise an error."""
         check_storable(rows)
-        load = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        load = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}{kind}{REPLACING if changes is not None else ''}"
         hidden = f"{self.path}/_loading-{load}"
-        (
-            rows.withColumn(PARTITION_COLUMN, month_of())
-            .hint("rebalance", PARTITION_COLUMN)
-            .write.partitionBy(PARTITION_COLUMN)
-            .parquet(hidden)
-        )
-        rename(self.spark, hidden, f"{self.path}/load={load}")
+        try:
+            (
+                rows.withColumn(PARTITION_COLUMN, month_of())
+                .hint("rebalance", PARTITION_COLUMN)
+                .write.partitionBy(PARTITION_COLUMN)
+                .parquet(hidden)
+            )
+            if changes is not None:
+                changes.withColumn("load", F.lit(load)).write.parquet(f"{hidden}/{CHANGES}")
+            rename(self.spark, hidden, f"{self.path}/load={load}")
+        except BaseException:
+            delete(self.spark, hidden)
+            raise
+
+    def merge(self, found: DataFrame, wins: Column, kind: str = "", loaded_at=None) -> int:
+        """Write each bar of ``found`` that is not stored yet, or that ``wins`` over the stored one.
+
+        ``found`` has one row per key; ``wins`` may use its columns and ``old``,
+        the stored bar with its ``load``. What is replaced goes into the change
+        log with the new bars. Returns the number of bars written; without any,
+        the table is not touched.
+        """
+        touched = self._touched(found)
+        if touched is None:
+            return 0
+        stored = self._newest(self._versions(*touched)).select(*KEY, F.struct(*VALUES, "load").alias("old"))
+        new = found.join(stored, KEY, "left").filter(F.col("old").isNull() | wins)
+        stamped = new.withColumn("loaded_at", loaded_at if loaded_at is not None else F.current_timestamp())
+        staged = checkpointed(stamped.select(*BRONZE_COLUMNS, "old"))
+        written, replaced = staged.agg(F.count("*"), F.count("old")).first()
+        if written:
+            changes = staged.filter("old is not null").select(
+                *KEY, *[F.col(f"old.{c}").alias(f"old_{c}") for c in VALUES], *[F.col(c).alias(f"new_{c}") for c in VALUES]
+            )
+            self._write(staged.select(BRONZE_COLUMNS), changes if replaced else None, kind)
+        return written
+
+    def _touched(self, batch: DataFrame) -> tuple[list[str], tuple] | None:
+        """The months of ``batch`` and its first and last date; None if it has no rows."""
+        span = batch.agg(F.min("date"), F.max("date")).first()
+        if span[0] is None:
+            return None
+        return [r[0] for r in batch.select(month_of().alias("m")).distinct().collect()], tuple(span)
 
     def _stored_keys_for(self, batch: DataFrame) -> DataFrame:
         """Stored keys in the months the batch touches: partition pruning on this
         table, a pushed-down date range on the base."""
-        span = batch.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-        if span["lo"] is None:
+        touched = self._touched(batch)
+        if touched is None:
             return self.spark.createDataFrame([], "date date, symbol string")
-        months = [r[0] for r in batch.select(month_of().alias("m")).distinct().collect()]
-        keys = self._own().filter(F.col(PARTITION_COLUMN).isin(months)).select(KEY)
-        base = self._base()
-        if base is not None:
-            in_span = (F.col("date") >= F.lit(span["lo"])) & (F.col("date") <= F.lit(span["hi"]))
-            keys = base.filter(in_span).select(KEY).unionByName(keys)
-        streamed = self._streamed_bars()
-        return keys if streamed is None else keys.unionByName(streamed.select(KEY))
+        return self._versions(*touched).select(KEY)
 
     def append(self, batch: DataFrame, loaded_at=None) -> int:
         """Strict append: fail, writing nothing, if any key repeats or is stored.
@@ -191,7 +230,7 @@ class SnapshotTable:
     """A table replaced whole on each write; readers see the newest complete snapshot.
 
     A snapshot is either full (its own rows) or a patch: new rows for some
-    symbols from a date on, layered over the snapshot before it. Reading a
+    symbols from a date on, or for whole dates, layered over the snapshot before it. Reading a
     patch takes the base's rows except those replaced, plus the patch's rows,
     so a refresh rewrites only what changed and leaves every other stored row
     untouched. Nothing is ever deleted; a full write starts a new chain.
@@ -234,17 +273,23 @@ class SnapshotTable:
         """Let readers see the snapshot in ``target``."""
         write_marker(self.spark, f"{target}/{self.MARK}")
 
-    def write_patch(self, rows: DataFrame, replaced: DataFrame, key: str = "symbol", since: str = "from_date") -> str:
-        """Layer ``rows`` over the current snapshot, replacing its rows whose ``key``
-        is listed in ``replaced`` and whose date is on or after that row's ``since``."""
+    def write_patch(self, rows: DataFrame, replaced: DataFrame, complete: bool = True) -> str:
+        """Layer ``rows`` over the current snapshot and return the patch's folder.
+
+        ``replaced`` lists what they stand for: either ``symbol`` and
+        ``from_date``, for a symbol's rows from that date on, or ``date``, for
+        all rows of a date. With ``complete=False`` readers do not see the patch
+        until :meth:`mark_complete`.
+        """
         base = self.current_path()
         if base is None:
             raise FileNotFoundError(f"no complete snapshot under {self.path} to patch")
         target = self._new_target()
         rows.write.mode("errorifexists").parquet(f"{target}/rows")
-        replaced.select(key, since).write.mode("errorifexists").parquet(f"{target}/replaced")
+        replaced.write.mode("errorifexists").parquet(f"{target}/replaced")
         write_marker(self.spark, f"{target}/{self.BASE}", base.rsplit("/", 1)[-1])
-        write_marker(self.spark, f"{target}/{self.MARK}")
+        if complete:
+            self.mark_complete(target)
         return target
 
     def _read_at(self, folder: str, schema: T.StructType | None) -> DataFrame:
@@ -253,16 +298,16 @@ class SnapshotTable:
             return reader.parquet(folder)
         base = self._read_at(f"{self.path}/{read_text(self.spark, f'{folder}/{self.BASE}').strip()}", schema)
         replaced = broadcast_if_small(self.spark.read.parquet(f"{folder}/replaced"))
-        cols = base.columns
-        kept = (
-            base.join(replaced.withColumnRenamed("symbol", "_k"), base["symbol"] == F.col("_k"), "left")
-            .filter(F.col("from_date").isNull() | (F.col("date") < F.col("from_date")))
-            .select(cols)
-        )
-        return kept.unionByName(reader.parquet(f"{folder}/rows").select(cols))
-
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
-        current = self.current_path()
+        if "symbol" in replaced.columns:
+            marked = base.join(replaced, "symbol", "left")
+            kept = marked.filter(F.col("from_date").isNull() | (F.col("date") < F.col("from_date")))
+        else:
+            kept = base.join(replaced, "date", "left_anti")
+        return kept.select(base.columns).unionByName(reader.parquet(f"{folder}/rows").select(base.columns))
+
+    def read(self, schema: T.StructType | None = None, at: str | None = None) -> DataFrame:
+        """The newest complete snapshot, or the one in the folder ``at``, complete or not."""
+        current = at or self.current_path()
         if current is None:
             raise FileNotFoundError(f"no complete snapshot under {self.path}")
         return self._read_at(current, schema)

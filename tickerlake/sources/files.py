@@ -31,6 +31,12 @@ def rename(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"could not rename {path} to {target}")
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run, with all it holds."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     fs, hpath = _fs_and_path(spark, path)
     out = fs.create(hpath, True)

@@ -14,6 +14,7 @@ SQL_FILES: dict[str, tuple[str, str]] = {
     "indicator_base": ("tickerlake.plans", "mart_technical_indicators.sql"),
     "mart_sector_performance": ("tickerlake.plans", "mart_sector_performance.sql"),
     "daily_load": ("tickerlake.plans", "daily_load.sql"),
+    "apply_corrections": ("tickerlake.plans", "apply_corrections.sql"),
     "bronze_insert_if_absent": ("tickerlake.plans", "bronze_insert_if_absent.sql"),
     "backfill_load": ("tickerlake.plans", "backfill_load.sql"),
     "batch_dq_report": ("tickerlake.operators", "batch_dq_report.sql"),
@@ -162,12 +163,14 @@ def oracle_queries() -> dict[str, str]:
     over_loaded = full["indicator_base"].replace("FROM price_history", "FROM loaded")
     for name in LOADED_MARTS:
         out[name] = f"WITH loaded AS (\n{full['daily_load']}\n),\nmart AS (\n{over_loaded}\n)\nSELECT {MART} FROM mart"
+    sectors = full["mart_sector_performance"].replace("FROM price_history", "FROM loaded")
+    out["incremental_sector_refresh"] = f"WITH loaded AS (\n{full['daily_load']}\n),\nmart AS (\n{sectors}\n)\nSELECT * FROM mart"
     return out
 
 
 # Statements that leave out ``loaded_at``: new rows carry the time of the load,
 # which no statement can know, so they state every column but that one.
-WITHOUT_LOAD_TIME = {"daily_load", "backfill_load", "bronze_append", "bronze_insert_if_absent", "incremental_ingest"}
+WITHOUT_LOAD_TIME = {"daily_load", "backfill_load", "bronze_append", "bronze_insert_if_absent", "incremental_ingest", "apply_corrections"}
 
 
 def complete_oracle_queries() -> dict[str, str]:

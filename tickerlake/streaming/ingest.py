@@ -1,24 +1,25 @@
 """Streaming ingest of landed feed files into the stored bars.
 
-The landing folder is read as a file stream with the declared feed schema.
-Each micro-batch keeps its bars' first deliveries with the time they were
-received; a micro-batch replayed after a crash adds the same ones again, which
-changes nothing. Once all files are taken, the first delivery of each bar over
-all micro-batches so far is published, so neither the order of the files nor
-their number per micro-batch matters. The checkpoint records which files were
-taken, so no file is loaded twice. Row frames and ``lag`` are not supported on streams, so the marts are
-rebuilt in batch from the stored table.
+The landing folder is read as a file stream with the declared feed schema. The
+stream's state holds the first delivery of each bar so far, so a file is read
+once and never again. Each micro-batch passes on the bars it brought or changed,
+and these go into the stored table at once: new bars are added, and a bar that
+the stream itself stored is replaced when an earlier delivery turns up late.
+Neither the order of the files nor their number per micro-batch matters. A
+micro-batch replayed after a crash finds its bars stored and writes nothing. Row
+frames and ``lag`` are not supported on streams, so the marts are refreshed in
+batch from the stored table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.operators import ingest
 from tickerlake.operators.joins import broadcast_if_small
-from tickerlake.sources.bronze import BronzeTable
-from tickerlake.sources.files import path_exists
+from tickerlake.sources.bronze import STREAMED, BronzeTable
 
 
 # Files per micro-batch by default, so a backlog of landed files is taken in bounded steps.
@@ -54,34 +55,35 @@ def incremental_ingest(
 
     Rows of listed tickers (either universe) are normalised. The first delivery
     of a bar is the earliest received, then the smallest batch id, whichever
-    file or run brought it. Bars that other loads stored always stay.
+    file or run brought it. Bars that other loads stored always stay. A value
+    that cannot be stored fails the micro-batch, which then writes nothing. The
+    state grows by one row for each bar; see ``cluster_conf`` for keeping it on disk.
     """
     bronze.create_if_absent()
-    tickers = ingest.universe(watchlist, "any").cache()
-    listed = broadcast_if_small(tickers)
-    deliveries = f"{checkpoint.rstrip('/')}_deliveries"
+    listed = broadcast_if_small(ingest.universe(watchlist, "any"))
+    deliveries = landed_feed(spark, landing, files_per_trigger, glob).join(listed, "ticker", "left_semi")
+    normalized = ingest.storable(ingest.normalize_delivery(deliveries, keep=("batch_id", "received_at")))
+    written = 0
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(listed, "ticker", "left_semi")
-        normalized = ingest.normalize_delivery(rows, keep=("batch_id", "received_at")).cache()
+    def store(batch: DataFrame, batch_id: int) -> None:
+        nonlocal written
+        first = batch.persist()
         try:
-            ingest.check_storable(normalized)
-            ingest.first_delivery(ingest.conform(normalized)).write.mode("append").parquet(deliveries)
+            values = ("open", "high", "low", "close", "volume")
+            same = F.struct(*values).eqNullSafe(F.struct(*[F.col(f"old.{v}").alias(v) for v in values]))
+            written += bronze.merge(first, F.col("old.load").contains(STREAMED) & ~same, STREAMED)
         finally:
-            normalized.unpersist()
+            first.unpersist()
 
     query = (
-        landed_feed(spark, landing, files_per_trigger, glob)
-        .writeStream.foreachBatch(load)
+        ingest.first_delivery(ingest.conform(normalized))
+        .writeStream.outputMode("update")
+        .foreachBatch(store)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    tickers.unpersist()
     if query.exception() is not None:
         raise query.exception()
-    if not path_exists(spark, deliveries):
-        return 0
-    # Also without new files: an earlier run may have ended before it published what it took.
-    return bronze.publish_streamed(ingest.first_delivery(spark.read.parquet(deliveries)))
+    return written
