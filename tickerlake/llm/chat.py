@@ -20,6 +20,8 @@ Turn = tuple[str, str]  # role, text
 Template = Callable[[list[Turn]], str]
 
 _CONTROL = re.compile(r"\\|</?s>|<</?SYS>>|\[/?(?:INST|ROLE)")
+#: What :func:`escape` leaves of a control string's start or a backslash.
+_ESCAPED = re.compile(r"([\\<\[])\\")
 #: Stands in for a turn's text to find where the template puts it.
 _PROBE = "\ue000"
 
@@ -27,13 +29,13 @@ _MARKS = {"user": ("[INST] ", " [/INST]"), "assistant": (" ", " </s>"), "system"
 
 
 def escape(text: str) -> str:
-    """Puts a backslash before each control string and each backslash of the text."""
-    return _CONTROL.sub(lambda m: "\\" + m[0], text)
+    """Puts a backslash after the first character of each control string, which so stands nowhere in one piece, and of each backslash."""
+    return _CONTROL.sub(lambda m: f"{m[0][0]}\\{m[0][1:]}", text)
 
 
 def unescape(text: str) -> str:
     """The text that :func:`escape` was given."""
-    return re.sub(r"\\([\\<\[])", r"\1", text)
+    return _ESCAPED.sub(r"\1", text)
 
 
 def instruction_template(turns: list[Turn]) -> str:
@@ -108,7 +110,7 @@ def format_conversations(conversations: DataFrame, template: Template = instruct
 def digests(formatted: DataFrame) -> DataFrame:
     """Sizes and SHA-256 digests of formatted conversations, all taken from the formatted text."""
     # Escapes are undone by the same rule as in unescape().
-    loss = F.array_join(F.transform("loss_spans", lambda s: F.regexp_replace(F.substring("formatted", s["start"] + 1, s["end"] - s["start"]), r"\\([\\<\[])", "$1")), "")
+    loss = F.array_join(F.transform("loss_spans", lambda s: F.regexp_replace(F.substring("formatted", s["start"] + 1, s["end"] - s["start"]), _ESCAPED.pattern, "$1")), "")
     turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return formatted.withColumn("loss", loss).select(
         "conv_id",

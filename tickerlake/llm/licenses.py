@@ -17,25 +17,35 @@ from pyspark.sql import functions as F
 #: Phrases that name a licence outright, and the label for each.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: (label, a sentence that states the licence, the key phrase that must stand in the text)
+#: (label, a sentence of the licence's text or usual notice, the key phrase that must stand in the text)
 SENTENCES = [
     ("mit", "released under the mit license", "mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "hereby granted free of charge"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "hereby granted free of charge"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee"),
     ("apache", "licensed under the apache license version 2 0", "apache license"),
     ("gpl", "licensed under the gnu general public license version 3", "general public license"),
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license", "general public license"),
+    ("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general public license", "gnu lesser general public license"),
+    ("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license", "gnu affero general public license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable", "express or implied warranty"),
     ("mpl", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
-    ("cc-by", "licensed under cc by 4 0", "cc by 4"),
-    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4"),
+    ("epl", "made available under the terms of the eclipse public license", "eclipse public license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
+    ("cc0", "waived all copyright and related or neighboring rights to this work", "related or neighboring rights"),
+    ("cc-by", "cc by 4 0", "cc by 4"),
+    ("cc-by-sa", "cc by sa 4 0", "cc by sa"),
+    ("cc-by-nc", "cc by nc 4 0", "cc by nc"),
+    ("cc-by-nd", "cc by nd 4 0", "cc by nd"),
+    ("cc-by", "creative commons attribution 4 0 international license", "creative commons attribution 4"),
+    ("cc-by-sa", "creative commons attribution sharealike 4 0 international license", "creative commons attribution sharealike"),
+    ("cc-by-nc", "creative commons attribution noncommercial 4 0 international license", "creative commons attribution noncommercial"),
 ]
 
 #: How many of its rarest words are looked up for each licence sentence.
 RAREST = 12
-#: Part of a sentence's looked-up words that must stand in place.
-AGREEMENT = 0.6
+#: Part of a sentence's looked-up words that must stand in place. Words that the text lacks count as missing.
+AGREEMENT = 0.75
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -93,9 +103,8 @@ def licenses(docs: DataFrame) -> DataFrame:
     postings = F.broadcast(docs.sparkSession.createDataFrame(index, "word string, sentence int, place int"))
     hits = near.select("doc_id", "rare", F.posexplode("words").alias("at", "word")).where(F.array_contains("rare", F.col("word")))
     votes = hits.join(postings, "word").groupBy("doc_id", "sentence", (F.col("at") - F.col("place")).alias("begin"))
-    votes = votes.agg(F.count_distinct("at").alias("agree"), F.first("rare").alias("rare"))
-    wanted = F.size(F.array_intersect(F.get(F.array(*map(F.lit, rarest)), F.col("sentence")), "rare"))
-    votes = votes.withColumn("share", F.least(F.lit(1.0), F.col("agree") / wanted)).where((F.col("share") >= AGREEMENT) & (F.col("agree") >= 2))
+    wanted = F.lit([sum(n == at for _, at, _ in index) for n in range(len(SENTENCES))])
+    votes = votes.agg(F.count_distinct("at").alias("agree")).withColumn("share", F.col("agree") / F.get(wanted, F.col("sentence"))).where(F.col("share") >= AGREEMENT)
     best = votes.groupBy("doc_id").agg(F.collect_set("sentence").alias("sentences"), F.max("share").alias("score"))
 
     joined = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))

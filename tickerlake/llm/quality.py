@@ -85,7 +85,8 @@ def _ngrams(docs: DataFrame, *keep: str) -> DataFrame:
     """A row for the hashed class of each word and of each pair of consecutive words."""
     words = docs.select(*keep, spaced_words(F.col("text")).alias("words"))
     pairs = words.select(*keep, F.explode(F.arrays_zip(F.col("words").alias("a"), F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1))).alias("b"))).alias("w"))
-    both = F.array(F.xxhash64("w.a"), F.xxhash64("w.a", "w.b"))
+    # The last word starts no pair.
+    both = F.when(F.col("w.b").isNull(), F.array(F.xxhash64("w.a"))).otherwise(F.array(F.xxhash64("w.a"), F.xxhash64("w.a", "w.b")))
     return pairs.select(*keep, F.explode(both).alias("h")).select(*keep, F.pmod("h", F.lit(BUCKETS)).cast("int").alias("bucket"))
 
 
