@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.functions.normalize import symbol_of
-from tickerlake.operators import analytics, indicators, ingest, panels, performance, quality
-from tickerlake.plans import loads, marts, models
+from tickerlake.operators import analytics, correlation, indicators, ingest, panels, performance, quality
+from tickerlake.plans import history, loads, marts, models
 from tickerlake.session import new_run_dir
 from tickerlake.sources import tables, vendor
 from tickerlake.sources.bronze import BronzeTable, SnapshotTable
+from tickerlake.sources.by_symbol import SymbolStore
+from tickerlake.sources.summaries import BatchSummaries
 from tickerlake.streaming import ingest as stream_ingest
 from tickerlake.streaming import monitors
 
@@ -624,3 +626,32 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.load_reconciliation(
         tables.bar_feed(spark, folder), tables.fetch_batches(spark, folder), tables.watchlist(spark, folder), tables.price_history(spark, folder)
     )
+
+
+def correlated_stocks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each stock the ten others whose daily returns move most like its own."""
+    return correlation.correlated_stocks(staged(spark, folder))
+
+
+def monthly_symbol_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches, rows and estimated distinct symbols of each month's fetches, from stored summaries of the batches."""
+    summaries = BatchSummaries(spark, f"{new_run_dir(spark, 'summaries')}/batches")
+    summaries.add(tables.bar_feed(spark, folder), tables.fetch_batches(spark, folder))
+    return summaries.reach(F.trunc("as_of", "month").alias("month"))
+
+
+def signals_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stock's signals as every past daily run would have seen them."""
+    normalized = _normalized_feed(spark, folder)
+    ingest.check_storable(normalized)
+    daily = tables.fetch_batches(spark, folder).where("kind = 'daily'")
+    return history.signals_as_known(tables.price_history(spark, folder), ingest.clean_deliveries(normalized), daily)
+
+
+def indicators_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
+    """The indicator mart from bars stored by symbol, without dealing them out again."""
+    run = new_run_dir(spark, "by-symbol")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = SymbolStore(spark, f"bars_{run.rsplit('-', 1)[-1]}", f"{run}/bars", buckets)
+    store.add(staged(spark, folder))
+    return models.mart_technical_indicators(store.read())

@@ -63,6 +63,8 @@ SQL_FILES: dict[str, tuple[str, str]] = {
     "total_return_index": ("tickerlake.operators", "total_return_index.sql"),
     "bar_version_history": ("tickerlake.operators", "bar_version_history.sql"),
     "load_reconciliation": ("tickerlake.operators", "load_reconciliation.sql"),
+    "correlated_stocks": ("tickerlake.operators", "correlated_stocks.sql"),
+    "signals_as_known": ("tickerlake.plans", "signals_as_known.sql"),
 }
 
 # Statements that only serve as building blocks of others.
@@ -109,6 +111,7 @@ PROJECTIONS: dict[str, tuple[str, str, str]] = {
         f"CAST(AVG({LOSS}) {RSI_FRAME} AS DOUBLE) AS avg_loss_14",
         "",
     ),
+    "indicators_by_symbol": ("indicator_base", MART, ""),
     "refresh_marts": ("mart_sector_performance", "*", ""),
     "sector_avg_return": ("mart_sector_performance", "date, symbol, sector, sector_avg_return", ""),
     "daily_return_rank": ("mart_sector_performance", "date, symbol, daily_return_rank", ""),
@@ -163,6 +166,12 @@ def oracle_queries() -> dict[str, str]:
     over_loaded = full["indicator_base"].replace("FROM price_history", "FROM loaded")
     for name in LOADED_MARTS:
         out[name] = f"WITH loaded AS (\n{full['daily_load']}\n),\nmart AS (\n{over_loaded}\n)\nSELECT {MART} FROM mart"
+    over_known = full["indicator_base"].replace("FROM price_history", "FROM known")
+    out["signals_as_known"] = (
+        f"WITH known AS (\n{full['signals_as_known']}\n),\nmart AS (\n{over_known}\n)\n"
+        "SELECT CAST(split_part(symbol, '|', 1) AS DATE) AS as_of, substr(symbol, 12) AS symbol, date, close, rsi_14, rsi_signal, "
+        "trend_signal, ma_20, ma_50 FROM mart QUALIFY ROW_NUMBER() OVER (PARTITION BY mart.symbol ORDER BY date DESC) = 1"
+    )
     sectors = full["mart_sector_performance"].replace("FROM price_history", "FROM loaded")
     out["incremental_sector_refresh"] = f"WITH loaded AS (\n{full['daily_load']}\n),\nmart AS (\n{sectors}\n)\nSELECT * FROM mart"
     return out
