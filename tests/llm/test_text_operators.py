@@ -206,6 +206,24 @@ def test_languages_of_mixed_text(spark, nothing):
     assert language.identify(nothing, language.fit([])).count() == 0
 
 
+def test_all_languages_are_learned(spark):
+    # Invented languages, each with words of its own; one has long texts only.
+    made = {f"l{k}": " ".join(f"{chr(97 + k % 26)}{chr(97 + k // 26)}{s}" for s in ("ba", "ko", "tu")) for k in range(101)}
+    rows_in = [(i, text * (3000 if lang == "l7" else 3), lang) for i, (lang, text) in enumerate(made.items())]
+    sampled = language.sample(spark.createDataFrame(rows_in, SCHEMA)).collect()
+    assert sorted(r["lang"] for r in sampled) == sorted(made)
+    assert max(len(r["text"]) for r in sampled) == language.CHARS_PER_TEXT
+    few = spark.createDataFrame(rows_in[:3], SCHEMA)
+    assert language.learn(few).languages == ["l0", "l1", "l2"]
+
+
+def test_clean_text_in_three_languages_is_sure(spark):
+    texts = ["the thing with whether and those there", "der schnelle ich nicht zwischen auch", "где это было вчера вечером дома"]
+    model = language.fit([(t, lang) for t, lang in zip(texts, ("en", "de", "ru"), strict=True)] * 5)
+    found = language.identify(spark.createDataFrame([(1, " ".join(texts), None)], SCHEMA), model).first()
+    assert found["score"] < 0.5 < 0.8 < found["sure"]
+
+
 def test_piece_round_trip(docs):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")

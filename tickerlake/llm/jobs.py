@@ -46,7 +46,7 @@ def text_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, learned from four fifths of the documents."""
     docs = _table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    found = language.identify(docs, language.fit(language.sample(docs.where(~held_out))))
+    found = language.identify(docs, language.learn(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

@@ -9,6 +9,7 @@ over a text's words is the text's language.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,10 +21,8 @@ from pyspark.sql import functions as F
 from tickerlake.llm.bytewords import ALNUM, Words, mixed, slices, word_hashes
 
 UNKNOWN = "und"
-#: Most texts of each language, and of how many characters, that the model is fitted on.
-TEXTS_PER_LANGUAGE, LONGEST_TEXT = 400, 20_000
-#: Most languages that are learned, the most frequent ones.
-LANGUAGES = 100
+#: The model is fitted on at most so many texts of each language, and on so many characters from the start of each.
+TEXTS_PER_LANGUAGE, CHARS_PER_TEXT = 400, 4000
 #: Words in a chain; a longer text is several chains.
 CHAIN = 64
 _CHAINS, _EPOCHS, _BATCH, _RATE = 3000, 4, 250, 0.3
@@ -143,20 +142,37 @@ def label_words(words: Words, model: Model) -> np.ndarray:
     return forward_backward(block, model.moves, real)[0][chain, place % CHAIN]
 
 
-def sample(docs: DataFrame, seed: int = 7) -> list[tuple[str, str]]:
-    """At most :data:`TEXTS_PER_LANGUAGE` texts of each language, chosen by a hash of their id."""
-    fit_for = docs.where((F.char_length("text") <= LONGEST_TEXT) & F.col("lang").isNotNull())
-    common = [r["lang"] for r in fit_for.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
+def sample(docs: DataFrame, seed: int = 7) -> DataFrame:
+    """text and lang of at most :data:`TEXTS_PER_LANGUAGE` texts of each language, chosen by a hash of their id."""
+    named = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-    ids = fit_for.where(F.col("lang").isin(common)).select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= TEXTS_PER_LANGUAGE)
-    chosen = fit_for.join(F.broadcast(ids.select("doc_id")), "doc_id", "left_semi")
-    return sorted((r["text"], r["lang"]) for r in chosen.select("text", "lang").collect())
+    ids = named.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= TEXTS_PER_LANGUAGE)
+    chosen = named.join(F.broadcast(ids.select("doc_id")), "doc_id", "left_semi")
+    return chosen.select(F.substring("text", 1, CHARS_PER_TEXT).alias("text"), "lang")
+
+
+def learn(docs: DataFrame) -> Model:
+    """Learns every language that ``docs`` (doc_id, text, lang) names.
+
+    One task fits the model on a :func:`sample`, which is bounded for each
+    language; only the model reaches the driver.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = sorted(pair for batch in batches for pair in zip(*batch.to_pydict().values(), strict=True))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tuple(fit(texts)))], pa.binary())], ["model"])
+
+    made = sample(docs).repartition(1).mapInArrow(run, "model binary").first()
+    # Without any text no task runs.
+    return Model(*pickle.loads(made["model"])) if made else fit([])
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """doc_id, lang_pred and score (the mean probability of that language over the words) for each document.
+    """doc_id, lang_pred, score and sure for each document.
 
-    ``und`` with score 0 where the text is null or has no letter, or where no
+    score is the mean probability of that language over the words. sure is the
+    mean of each word's likeliest language, so it is high for clean text in
+    several languages too. ``und`` with score and sure 0 where the text is null or has no letter, or where no
     language was learned. An empty table gives an empty result.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
@@ -164,7 +180,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         for batch in batches:
-            named, score = [UNKNOWN] * len(batch), np.zeros(len(batch))
+            named, score, sure = [UNKNOWN] * len(batch), np.zeros(len(batch)), np.zeros(len(batch))
             for words in slices(batch.column("text"), ALNUM) if model.languages else ():
                 counts = np.diff(words.rows)
                 if not len(words.start):
@@ -172,8 +188,9 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 letters = np.concatenate([[0], np.cumsum(words.data >= 97)])
                 spelled = letters[words.end] > letters[words.start]  # has a letter a-z or a character beyond ASCII
                 each = np.where(spelled[:, None], label_words(words, model), 0)
-                total = np.zeros((len(words.start) + 1, each.shape[1]))
-                np.cumsum(each, axis=0, out=total[1:])
+                # The last column is the likeliest language's.
+                total = np.zeros((len(words.start) + 1, each.shape[1] + 1))
+                np.cumsum(np.column_stack([each, each.max(axis=1)]), axis=0, out=total[1:])
                 total = total[words.rows[1:]] - total[words.rows[:-1]]
                 known = np.cumsum(np.concatenate([[0], spelled]))
                 known = known[words.rows[1:]] - known[words.rows[:-1]]
@@ -181,9 +198,9 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 for row in np.flatnonzero((counts > 0) & (known > 0)).tolist():
                     at, a, b = words.first_row + row, words.start[words.rows[row]], words.end[words.rows[row + 1] - 1]
                     if plain[b] > plain[a] or any(map(str.isalpha, batch.column("text")[at].as_py())):
-                        best = int(total[row].argmax())
-                        named[at], score[at] = model.languages[best], min(1.0, total[row, best] / known[row])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(named), pa.array(score)], ["doc_id", "lang_pred", "score"])
+                        best = int(total[row, :-1].argmax())
+                        named[at], score[at], sure[at] = model.languages[best], min(1.0, total[row, best] / known[row]), min(1.0, total[row, -1] / known[row])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(named), pa.array(score), pa.array(sure)], ["doc_id", "lang_pred", "score", "sure"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, lang_pred string, score double, sure double")
