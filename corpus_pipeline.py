@@ -16,19 +16,19 @@ from pyspark.sql import functions as F
 from tickerlake.llm import decontamination, language, lines, near_duplicates, pieces
 from tickerlake.session import new_run_dir
 
-#: A text stays if its language is named with at least this mean probability.
-SURE_LANGUAGE = 0.5
+#: A text stays if its words' languages are recognised with at least this mean probability.
+SURE_WORDS = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents whose language is known; lang is set where it was missing.
+    """Keeps documents whose words are of known languages, one or several; lang is set where it was missing.
 
     Rows without doc_id go; a row that is repeated stays repeated.
     """
-    model = language.fit(language.sample(docs))
-    found = language.identify(docs, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= SURE_LANGUAGE))
-    named = docs.join(found.groupBy("doc_id").agg(F.min("lang_pred").alias("lang_pred")), "doc_id")
-    return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = language.identify(docs, language.learn(docs)).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("sure") >= SURE_WORDS))
+    named = found.groupBy("doc_id").agg(F.min("lang_pred").alias("named")).withColumnRenamed("doc_id", "id")
+    joined = docs.join(named, docs["doc_id"] == named["id"])
+    return joined.select(*[F.coalesce(docs[c], named["named"]).alias(c) if c == "lang" else docs[c] for c in docs.columns])
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
