@@ -26,7 +26,7 @@ def brute_force_ema(values, span):
 
 def test_macd_matches_the_recursion(spark):
     # Invented closes for two symbols, unordered on input.
-    closes = {"A": [100 + (i * 7) % 13 - i * 0.25 for i in range(80)], "B": [50.0, 51.5, 49.0]}
+    closes = {"A": [100 + (i * 7) % 13 - i * 0.25 for i in range(80)], "B": [50.0, 51.5, 49.0], "C": [30 + (i * 11) % 17 for i in range(900)]}
     rows = []
     for sym, values in closes.items():
         for i, v in enumerate(values):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickerlake import schemas
 from tickerlake.functions.normalize import symbol_of
 from tickerlake.operators import analytics, correlation, indicators, ingest, panels, performance, quality
-from tickerlake.plans import history, loads, marts, models
+from tickerlake.plans import backfill, history, loads, marts, models
 from tickerlake.session import new_run_dir
 from tickerlake.sources import tables, vendor
 from tickerlake.sources.bronze import BronzeTable, SnapshotTable
@@ -611,6 +611,16 @@ def signal_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return performance.signal_backtest(indicator_rows(spark, folder))
 
 
+def trend_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """What holding the stocks in a bullish trend would have earned, day by day, against the benchmark."""
+    return performance.trend_portfolio(indicator_rows(spark, folder), CHART_SYMBOL)
+
+
+def backfill_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of market days to fetch again for each ticker of the backfill universe."""
+    return backfill.backfill_plan(tables.price_history(spark, folder), tables.bar_feed(spark, folder), tables.wide_download(spark, folder), tables.watchlist(spark, folder))
+
+
 def total_return_index(spark: SparkSession, folder: str) -> DataFrame:
     """Price return and total return of each stock, from closes as traded."""
     return performance.total_return_index(tables.unadjusted_bars(spark, folder))

@@ -11,7 +11,6 @@ divided with :func:`tickerlake.functions.exact.div_half_away`.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
@@ -238,42 +237,43 @@ MACD_FAST = 12
 MACD_SLOW = 26
 MACD_SIGNAL = 9
 
-MACD_SCHEMA = "date date, symbol string, close decimal(12,4), ema_12 double, ema_26 double, macd double, macd_signal double, macd_histogram double"
+def add_exponential_means(df: DataFrame, means: dict[str, tuple[str, int]]) -> DataFrame:
+    """Add, per name, the exponential mean of a double column over ``span`` bars,
+    seeded with the symbol's first value.
+
+    The mean m' = k * m + (1 - k) * value is linear, so a calendar year's bars
+    can start from 0 on their own: what came before adds its last mean times
+    k ** bars. Years are computed apart from each other, and only one row for
+    each year is put in order for a symbol. Values must not be NULL.
+    """
+    keep = {name: 1 - 2 / (span + 1) for name, (_, span) in means.items()}
+    year = Window.partitionBy("symbol", "_year").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = df.withColumn("_year", F.year("date")).withColumn("_bars", F.count(F.lit(1)).over(year))
+    # Scaled up by k ** -bars, the terms of the mean do not change from bar to bar.
+    own = {f"_{name}": F.sum(F.col(value) * F.pow(F.lit(keep[name]), -F.col("_bars"))).over(year) for name, (value, _) in means.items()}
+    rows = rows.withColumns(own).withColumns({f"_{name}": F.col(f"_{name}") * (1 - k) * F.pow(F.lit(k), F.col("_bars")) for name, k in keep.items()})
+
+    ends = F.array(*(F.struct(F.col(f"_{name}").alias("own"), F.pow(F.lit(k), F.col("_bars")).alias("left")) for name, k in keep.items()))
+    years = rows.groupBy("symbol", "_year").agg(F.max_by(ends, "_bars").alias("ends"), F.min_by(F.array(*(v for v, _ in means.values())), "_bars").alias("first"))
+    in_order = years.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("_year", "ends", "first"))).alias("years"))
+    before = F.aggregate(
+        "years",
+        F.array(F.get("years", F.lit(0))["first"]).cast("array<array<double>>"),
+        lambda done, y: F.concat(done, F.array(F.zip_with(F.element_at(done, -1), y["ends"], lambda m, end: m * end["left"] + end["own"]))),
+    )
+    carried = in_order.withColumn("before", before).select("symbol", F.posexplode("years").alias("at", "y"), "before").select("symbol", F.col("y._year").alias("_year"), F.get("before", F.col("at")).alias("_before"))
+    added = {name: F.col(f"_{name}") + F.get("_before", F.lit(i)) * F.pow(F.lit(k), F.col("_bars")) for i, (name, k) in enumerate(keep.items())}
+    return rows.join(carried, ["symbol", "_year"]).withColumns(added).select(*df.columns, *means)
 
 
 def macd(staged: DataFrame) -> DataFrame:
     """MACD per bar: 12- and 26-bar exponential means of close, their difference,
-    its 9-bar exponential mean (signal) and the histogram.
-
-    An exponential mean is a recursion over the whole history, which no
-    built-in window aggregate expresses, so each symbol's bars go through one
-    pandas call. One symbol's history is one row per trading day, so a group
-    stays small however many symbols there are.
-    """
-    fast_span, slow_span, signal_span = MACD_FAST, MACD_SLOW, MACD_SIGNAL
-
-    # Defined here so it travels to the Python workers by value.
-    def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        close = pdf["close"].astype("float64")
-        fast = close.ewm(span=fast_span, adjust=False).mean()
-        slow = close.ewm(span=slow_span, adjust=False).mean()
-        line = fast - slow
-        signal = line.ewm(span=signal_span, adjust=False).mean()
-        return pd.DataFrame(
-            {
-                "date": pdf["date"].values,
-                "symbol": pdf["symbol"].values,
-                "close": pdf["close"].values,
-                "ema_12": fast.values,
-                "ema_26": slow.values,
-                "macd": line.values,
-                "macd_signal": signal.values,
-                "macd_histogram": (line - signal).values,
-            }
-        )
-
-    return staged.select("date", "symbol", "close").groupBy("symbol").applyInPandas(per_symbol, schema=MACD_SCHEMA)
+    its 9-bar exponential mean (signal) and the histogram."""
+    closes = staged.select("date", "symbol", "close", F.col("close").cast("double").alias("_close"))
+    both = add_exponential_means(closes, {"ema_12": ("_close", MACD_FAST), "ema_26": ("_close", MACD_SLOW)})
+    line = both.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
+    signal = add_exponential_means(line, {"macd_signal": ("macd", MACD_SIGNAL)})
+    return signal.select("date", "symbol", "close", "ema_12", "ema_26", "macd", "macd_signal", (F.col("macd") - F.col("macd_signal")).alias("macd_histogram"))
 
 
 # Trading days in a year, for the 52-week range, and the volume multiple that counts as a spike.

@@ -74,6 +74,24 @@ def signal_backtest(mart: DataFrame, horizons: tuple[int, ...] = (5, 20)) -> Dat
     )
 
 
+def trend_portfolio(mart: DataFrame, benchmark: str) -> DataFrame:
+    """Daily value of an equal-weight portfolio of the stocks in a bullish trend, and of the benchmark.
+
+    A stock is held on a date if its bar before was bullish, so nothing is
+    decided on prices of the day itself. Both values start from 100; a date
+    without holdings, or without a benchmark return, leaves the value as it was.
+    """
+    close = F.col("close").cast("double")
+    change = mart.select("date", "symbol", (close / F.lag(close).over(symbol_window()) - 1).alias("r"), F.lag("trend_signal").over(symbol_window()).alias("trend"))
+    stock = F.col("symbol") != benchmark
+    held = F.when(stock & (F.col("trend") == "Bullish"), F.col("r"))
+    days = change.groupBy("date").agg(F.count(held).alias("holdings"), F.avg(held).alias("mean"), F.max(F.when(~stock, F.col("r"))).alias("market"))
+    # One row for each trading day is left here.
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    grown = {name: 100 * F.product(1 + F.coalesce(r, F.lit(0.0))).over(so_far) for name, r in (("portfolio_value", F.col("mean")), ("benchmark_value", F.col("market")))}
+    return days.withColumns(grown).select("date", "holdings", "portfolio_value", "benchmark_value")
+
+
 def total_return_index(unadjusted: DataFrame) -> DataFrame:
     """Price return and total return of closes as traded, both 100 on a symbol's first usable bar.
 

@@ -65,6 +65,8 @@ SQL_FILES: dict[str, tuple[str, str]] = {
     "load_reconciliation": ("tickerlake.operators", "load_reconciliation.sql"),
     "correlated_stocks": ("tickerlake.operators", "correlated_stocks.sql"),
     "signals_as_known": ("tickerlake.plans", "signals_as_known.sql"),
+    "trend_portfolio": ("tickerlake.operators", "trend_portfolio.sql"),
+    "backfill_plan": ("tickerlake.plans", "backfill_plan.sql"),
 }
 
 # Statements that only serve as building blocks of others.
