@@ -71,6 +71,38 @@ def test_repeated_lines(spark, nothing):
     assert lines.repeated_lines(nothing).count() == 0
 
 
+def edits_apart(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, before = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_lines_of_one_template_are_compared_as_by_hand(spark, monkeypatch):
+    # Invented log lines: one opening, a few letters that differ, and altered copies.
+    monkeypatch.setattr(lines, "CROWD", 3)
+    chance, made = random.Random(3), []
+    for i in range(160):
+        line = "request served by host " + "".join(chance.choices("abcé", k=chance.choice([4, 5, 12]))) + " in time"
+        for _ in range(chance.randrange(4)):
+            at = chance.randrange(len(line))
+            line = line[:at] + chance.choice(["", "x", line[at] + "y"]) + line[at + 1 :]
+        made.append(line)
+    near = [any(edits_apart(made[j], made[i]) <= 2 for j in range(i)) for i in range(len(made))]
+    found = rows(lines.repeated_lines(spark.createDataFrame([(i, t, None) for i, t in enumerate(made)], SCHEMA)))
+    assert [found[i]["removed"] == [0] for i in range(len(made))] == [n and len(t) >= lines.MIN_CHARS or made.index(t) < i for i, (n, t) in enumerate(zip(near, made, strict=True))]
+    assert 20 < sum(near) < 140
+
+
+def test_columns_named_like_ours_stay(spark):
+    frame = spark.createDataFrame([(1, "a line\nb line", 5, "x"), (2, "b line\nc line", 6, None)], "doc_id long, text string, lines int, removed string")
+    kept = lines.without_repeated_lines(frame)
+    assert kept.columns == frame.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, "a line\nb line", 5, "x"), (2, "c line", 6, None)]
+
+
 def test_short_lines_go_only_if_equal(spark):
     texts = ["All rights reserved.\n}\n\n版权所有", "}\n\nAll rights reserved.\nAll rights reserved!", "版权所有\n---\n---"]
     found = rows(lines.repeated_lines(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)))
@@ -85,6 +117,14 @@ def test_contamination(spark, docs, nothing):
     assert not any(r["hit"] for r in decontamination.contamination(docs, items.limit(0)).collect())
 
 
+def test_benchmark_in_blocks_gives_the_same(spark, docs, monkeypatch):
+    items = spark.createDataFrame([(7, PASSAGE), (8, "漢字"), (9, None), (10, "one"), (11, "orre " * 12)], "item_id long, text string")
+    twice = docs.union(docs.where("doc_id in (0, 4)"))
+    once = sorted(map(tuple, decontamination.contamination(twice, items).collect()))
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 60)
+    assert sorted(map(tuple, decontamination.contamination(twice, items).collect())) == once
+
+
 def test_quality(docs, nothing):
     found = rows(quality.quality(docs, docs.where("doc_id = 4")))
     assert [found[i]["n_repeat_words"] for i in (0, 1, 4, 7)] == [0, 0, 0, 60]
@@ -235,6 +275,9 @@ def test_piece_round_trip(docs):
     proto = sentencepiece_model_pb2.ModelProto.FromString(raw)
     proto.trainer_spec.model_type = 1  # the library then looks for the highest score as well
     library, own = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString()), pieces.Pieces(raw)
+    # Text without spaces is one word, however long, and is not remembered.
+    long_word = "漢字" * 5000
+    assert own.decode(own.encode(long_word)) == long_word and own.remembered.cache_info().currsize == 0
     for text in filter(None, [*TEXTS, "The quick brown fox", "a  b"]):
         score = [sum(own.scores.get(i, own.lowest) for i in ids) for ids in (own.encode(text), library.encode(text))]
         assert score[0] == pytest.approx(score[1])

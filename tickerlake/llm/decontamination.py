@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.bytewords import ALNUM, Words, mixed, slices, word_hashes
+from tickerlake.session import checkpointed
 
 WINDOW = 10
 #: Characters of benchmark text whose patterns are sent to the executors at once; more are searched in turns.
@@ -86,9 +89,8 @@ def patterns(items: list[tuple[int, str | None]], window: int = WINDOW) -> list[
     return [Patterns(dict(texts), length) for length, texts in by_length.items()]
 
 
-def _hits(docs: DataFrame, items: list[tuple[int, str | None]], window: int) -> DataFrame:
-    """doc_id, n_words, hit (positions of covered words) and items for each document."""
-    tables = docs.sparkSession.sparkContext.broadcast(patterns(items, window))
+def _hits(docs: DataFrame, tables: Broadcast[list[Patterns]]) -> DataFrame:
+    """doc_id, a hash of the text, n_words, hit (positions of covered words) and items for each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,11 +109,11 @@ def _hits(docs: DataFrame, items: list[tuple[int, str | None]], window: int) ->
                         ids.update(table.items[p])
                 for row, (places, ids) in per_row.items():
                     hit[words.first_row + row], found[words.first_row + row] = sorted(places), sorted(ids)
-            arrays = [batch.column("doc_id"), pa.array(n), pa.array(hit, pa.list_(pa.int32())), pa.array(found, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_words", "hit", "items"])
+            arrays = [batch.column("doc_id"), batch.column("digest"), pa.array(n), pa.array(hit, pa.list_(pa.int32())), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "digest", "n_words", "hit", "items"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, n_words long, hit array<int>, items array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("digest")).mapInArrow(run, f"doc_id {key}, digest long, n_words long, hit array<int>, items array<long>")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -125,12 +127,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     chars = benchmark.agg(F.sum(F.char_length("text"))).first()[0] or 0
     blocks = 1 + chars // BLOCK_CHARS
     items = benchmark.select("item_id", "text").where("item_id is not null")
-    parts = [_hits(docs, [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).collect()], window) for k in range(blocks)]
-    if blocks == 1:
-        return parts[0]
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.unionByName(part)
-    return every.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit")))).alias("hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
-    )
+    context, parts = docs.sparkSession.sparkContext, []
+    for k in range(blocks):
+        tables = context.broadcast(patterns([tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).collect()], window))
+        found = _hits(docs, tables)
+        if blocks == 1:
+            return found.drop("digest")
+        # Searched at once, so that only one block's patterns exist at a time.
+        parts.append(checkpointed(found))
+        tables.destroy()
+    merged = {c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hit", "items")}
+    every = reduce(DataFrame.union, parts).groupBy("doc_id", "digest", "n_words").agg(*merged.values(), (F.count("*") / blocks).cast("int").alias("rows"))
+    # A repeated row stays repeated.
+    return every.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select("doc_id", "n_words", "hit", "items")

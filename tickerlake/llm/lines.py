@@ -5,10 +5,16 @@ an almost equal line holds at least one of the segments unchanged, at most two
 places off. Lines are indexed by length, segment number and segment; every line
 looks up the parts of itself that could be another line's segment. What is found
 is confirmed by edit distance, computed in a band around the diagonal.
+
+Lines of one template share segments by the thousand. Where a segment is that
+crowded, what stands beside it is cut into segments in the same way, and lines
+must share one of those as well.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +24,8 @@ from tickerlake.session import checkpointed
 EDITS = 2
 #: Shorter lines are removed only if they equal an earlier one: within two edits of each other they may well mean different things.
 MIN_CHARS = 30
+#: Lines under one segment that are still compared one by one, and how often a segment's surroundings are cut again.
+CROWD, LEVELS = 64, 4
 #: Shorter lines without a letter or digit, such as blank ones, brackets and rules, shape the text and stay.
 _WORD = r"[\p{L}\p{N}]"
 
@@ -53,17 +61,63 @@ def _looked_up(edits: int) -> Column:
     return F.array(*keys)
 
 
-def _found(known: DataFrame, indexed: Column, looking: Column) -> DataFrame:
-    """h of the lines that share a key with another line for which the condition holds.
+def _cut(lines: DataFrame, looking: bool, edits: int) -> DataFrame:
+    """A row for each segment of the part of a line that starts at ``start``, with what is left beside it as the next part.
 
-    The other line's columns end in 2 for the line that looks up. Each line comes
-    out once at most for each key, however many others share it.
+    ``size`` is the part's length in the indexed line, ``less`` how much longer it
+    is in the line that looks up, and ``left`` the number of edits that it can
+    still hold. ``key`` gathers the segments so far.
     """
-    rest = [c for c in known.columns if c not in ("own", "other")]
-    index = known.select(F.explode("own").alias("key"), *rest)
-    looked = known.select(F.explode("other").alias("key2"), *(F.col(c).alias(f"{c}2") for c in rest))
+    shifts = range(-edits, edits + 1) if looking else [0]
+    steps = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(shift).alias("shift")) for i in range(edits + 1) for shift in shifts))
+    # At most i edits stand before some segment i and the rest after it.
+    possible = F.filter(steps, lambda x: (F.abs(x["shift"]) <= x["i"]) & (F.abs(F.col("less") - x["shift"]) <= F.col("left") - x["i"]))
+    rest = [c for c in lines.columns if c not in ("key", "start", "size", "less", "left")]
+    rows = lines.withColumn("step", F.explode(possible)).select("*", "step.*")
+    count = F.col("left") + 1
+    short = count - F.col("size") % count
+    each = F.floor(F.col("size") / count).cast("int")
+    rows = rows.withColumns({"at": each * F.col("i") + F.greatest(F.lit(0), F.col("i") - short), "length": each + (F.col("i") >= short).cast("int")})
+    segment = F.col("line").substr(F.col("start") + F.col("at") + F.col("shift") + 1, F.col("length"))
+    after = F.col("left") >= 2 * F.col("i")
+    end = F.col("at") + F.col("length")
+    return rows.select(
+        *rest,
+        F.xxhash64("key", "size", "i", segment).alias("key"),
+        F.when(after, F.col("start") + end + F.col("shift")).otherwise(F.col("start")).alias("start"),
+        F.when(after, F.col("size") - end).otherwise(F.col("at")).alias("size"),
+        F.when(after, F.col("less") - F.col("shift")).otherwise(F.col("shift")).alias("less"),
+        F.when(after, F.col("left") - F.col("i")).otherwise(F.col("i")).alias("left"),
+    )
+
+
+def _near(texts: DataFrame, edits: int) -> DataFrame:
+    """h of the lines (h, first, line, size) that are within ``edits`` edits of an earlier one.
+
+    Each line comes out once at most for each key, however many others share it.
+    """
+    whole = texts.select("h", "first", "line", _pair_parity(F.col("line")).alias("parity"), F.col("size").alias("chars"), F.lit(0).alias("key"), F.lit(0).alias("start"), F.lit(edits).alias("left"))
+    index = _cut(whole.withColumns({"size": F.col("chars"), "less": F.lit(0)}), False, edits)
+    longer = whole.withColumn("less", F.explode(F.array(*map(F.lit, range(edits + 1)))))
+    looked = _cut(longer.withColumn("size", F.col("chars") - F.col("less")), True, edits)
+    # Few lines that share a segment are close; comparing 64 bits first rules out most others.
+    close = (F.bit_count(F.col("parity").bitwiseXOR(F.col("parity2"))) <= 4 * edits) & (F.levenshtein("line", "line2", edits) >= 0)
     same = F.col("key") == F.col("key2")
-    return index.join(looked, same & indexed, "left_semi").select("h").union(looked.join(index, same & looking, "left_semi").select("h2")).distinct()
+    found = []
+    for level in range(LEVELS):
+        crowded = None
+        if level < LEVELS - 1:
+            crowded = checkpointed(index.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("key"))
+            crowded = None if crowded.isEmpty() else broadcast_if_small(crowded)
+        few, many = (df if crowded is None else df.join(crowded, "key", "left_anti") for df in (index, looked))
+        x = few.select("key", "h", "first", "line", "parity")
+        y = many.select(*(F.col(c).alias(f"{c}2") for c in x.columns))
+        found += [x.join(y, same & (F.col("first") > F.col("first2")) & close, "left_semi").select("h")]
+        found += [y.join(x, same & (F.col("first2") > F.col("first")) & close, "left_semi").select("h2")]
+        if crowded is None:
+            break
+        index, looked = (checkpointed(_cut(df.join(crowded, "key", "left_semi"), side, edits)) for df, side in ((index, False), (looked, True)))
+    return reduce(DataFrame.union, found).distinct()
 
 
 def _pair_parity(line: Column) -> Column:
@@ -101,9 +155,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     looking = long_lines.select(F.col("h").alias("h2"), F.explode(_looked_up(edits)).alias("key2")).join(broadcast_if_small(held), other_line, "left_semi")
     some = checkpointed(held.select("h").union(looking.select("h2")).distinct())
     texts = long_lines.join(broadcast_if_small(some), "h", "left_semi").groupBy("h").agg(F.min(place).alias("first"), F.any_value("line").alias("line"), F.any_value("size").alias("size"))
-    # Few lines that share a segment are close; comparing 64 bits first rules out most others.
-    close = (F.bit_count(F.col("parity").bitwiseXOR(F.col("parity2"))) <= 4 * edits) & (F.levenshtein("line", "line2", edits) >= 0)
-    near = _found(texts.select("h", "first", "line", _pair_parity(F.col("line")).alias("parity"), *keys), (F.col("first") > F.col("first2")) & close, (F.col("first2") > F.col("first")) & close)
+    near = _near(texts, edits)
 
     places = _lines(docs).where((F.col("size") >= min_chars) | F.col("line").rlike(_WORD)).select("h", "doc_id", "at")
     first = places.groupBy("h").agg(F.min(place).alias("first"), F.count("*").alias("n"))
@@ -115,9 +167,11 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``docs`` with the lines of :func:`repeated_lines` taken out of text; all columns and rows stay."""
+    """``docs`` with the lines of :func:`repeated_lines` taken out of text; all columns, whatever their names, and rows stay."""
     removed = repeated_lines(docs, edits, min_chars).where(F.size("removed") > 0).select("doc_id", "removed").distinct()
-    cut = docs.join(removed, "doc_id", "left").withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("text", "\n")))
+    # Rows travel as one column, so that no name of theirs meets one of ours.
+    cut = docs.select("doc_id", F.struct("*").alias("row")).join(removed, "doc_id", "left").withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n")))
     stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     kept = F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n")
-    return cut.withColumn("text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(kept)).select(docs.columns)
+    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(kept)
+    return cut.select(*(text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))

@@ -3,7 +3,8 @@
 An Aho-Corasick automaton over all pieces reads a word once. At each position it
 gives every piece that ends there, following its output links, and each of them
 may improve the best score of a segmentation up to that position (Viterbi). No
-piece spans two words, so words are encoded one by one and remembered.
+piece spans two words, so words are encoded one by one, and short
+ones are remembered.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
-#: Encoded words that each Python worker remembers.
-REMEMBERED = 500_000
+#: Encoded words that each Python worker remembers, and their greatest length: text without spaces is one long word.
+REMEMBERED, REMEMBERED_CHARS = 300_000, 32
 _SPACE = "▁"
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 #: Subtracted from the lowest score for a character that no piece covers.
@@ -54,7 +55,7 @@ class Pieces:
         if crossing:
             raise ValueError(f"pieces span words: {crossing[:3]}")
         self.words = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
-        self.word = lru_cache(REMEMBERED)(self._word)
+        self.remembered = lru_cache(REMEMBERED)(self._word)
 
     def _word(self, text: str) -> tuple[int, ...]:
         """The ids of the segmentation with the highest sum of scores; of equal ones, the last step that is longest."""
@@ -91,7 +92,7 @@ class Pieces:
         ids: list[int] = []
         if text:
             for word in self.words.findall((self.prefix + text).replace(" ", _SPACE)):
-                ids += self.word(word)
+                ids += self.remembered(word) if len(word) <= REMEMBERED_CHARS else self._word(word)
         return ids
 
     def decode(self, ids: list[int]) -> str:
