@@ -71,6 +71,24 @@ def test_repeated_lines(spark, nothing):
     assert lines.repeated_lines(nothing).count() == 0
 
 
+def test_near_duplicates_of_one_template(spark):
+    # Invented texts that share a form; some also share nearly all of what is filled in.
+    chance = random.Random(2)
+    form, texts = [f"form{i}" for i in range(60)], []
+    for i in range(90):
+        filled = [f"v{i}x{k}" for k in range(24)] if i % 3 else texts[chance.randrange(i)].split()[60:] if i else ["first"] * 24
+        texts.append(" ".join([*form, *filled[: 24 - i % 2], *[f"end{i}"] * (i % 2)]))
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(group[:], 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    found = rows(near_duplicates.near_duplicates(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA), shingle=2))
+    assert [found[i]["component_id"] for i in range(len(texts))] == group
+    assert 10 < len(set(group)) < 80
+
+
 def edits_apart(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -1,10 +1,12 @@
 """Groups documents that share most of their word shingles.
 
 A document's signature has a number of coordinates, each made of a few min-hash
-values. Documents are posted under every pair of coordinate and value. Members
-of a posting list are compared with the list's smallest member first; a list
-whose members are then all connected is skipped, and only the rest are compared
-among themselves. Every link is confirmed on the full sets of shingles.
+values. Documents are posted under pairs of coordinate and value, and two of them
+are compared only if they collide in several coordinates. So the last few
+coordinates need no lists: whoever collides often enough does so in an earlier
+one, too. Members of a posting list meet the list's smallest member first; a list
+whose members are then all connected is skipped, and only the rest meet among
+themselves. Every link is confirmed on the full sets of shingles.
 """
 
 from __future__ import annotations
@@ -23,8 +25,9 @@ from tickerlake.session import checkpointed
 
 SHINGLE = 5
 PERCENT = 80
-#: With these, one link in two million at exactly 80 % similarity shares no coordinate.
-COORDINATES, VALUES = 48, 6
+#: With these, 7 in 100,000 links at exactly 80 % similarity have fewer collisions than MATCHES,
+#: while three of five pairs at 60 % similarity, and 24 of 25 at 50 %, are never compared.
+COORDINATES, VALUES, MATCHES = 48, 6, 3
 
 _LOWERED = (LOWER, SPACED[1])
 _TIMES, _PLUS = np.random.default_rng(5).integers(0, 1 << 32, (2, COORDINATES * VALUES), np.uint32)
@@ -100,6 +103,13 @@ def _alike(percent: int) -> Column:
     return 100 * F.least("n_shingles", "m") >= percent * F.greatest("n_shingles", "m")
 
 
+def _colliding(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` (a, b) whose signatures agree in enough coordinates."""
+    mine = signed.select("doc_id", "signature")
+    both = pairs.join(mine.toDF("a", "x"), "a").join(mine.toDF("b", "y"), "b")
+    return both.where(F.size(F.array_intersect("x", "y")) >= MATCHES).select("a", "b").distinct()
+
+
 def _linked_among_themselves(lists: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links between a list's members that are not connected yet, each from the first list that both are in.
 
@@ -117,7 +127,8 @@ def _linked_among_themselves(lists: DataFrame, docs: DataFrame, shingle: int, pe
     lists = lists.select("value", "a", "g", "n_shingles").join(found, "a")
     other = lists.toDF("b", "value", "h", "m", "signature2", "shingles2")
     wanted = (F.col("a") > F.col("b")) & (F.col("g") != F.col("h")) & _alike(percent)
-    first = F.get(F.array_intersect("signature", "signature2"), F.lit(0)) == F.col("value")
+    collisions = F.array_intersect("signature", "signature2")
+    first = (F.get(collisions, F.lit(0)) == F.col("value")) & (F.size(collisions) >= MATCHES)
     shared = F.size(F.array_intersect("shingles", "shingles2"))
     similar = (100 + percent) * shared >= percent * (F.col("n_shingles") + F.col("m"))
     return lists.join(other, "value").where(wanted & first & similar).select("a", "b")
@@ -136,7 +147,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     # Documents with equal sets need only be compared once.
     first = signed.where("whole is not null").groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("first"))
     same = signed.join(first, ["whole", "n_shingles"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"), "n_shingles", "signature")
-    posted = same.where("a = b").select("a", "n_shingles", F.explode("signature").alias("value"))
+    lists = F.slice("signature", 1, COORDINATES - MATCHES + 1)
+    posted = same.where("a = b").select("a", "n_shingles", F.explode(lists).alias("value"))
     # A document alone under a value has no collision there.
     crowded = posted.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
     posted = checkpointed(posted.join(crowded, "value", "left_semi"))
@@ -144,7 +156,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     # Most groups are found by comparing each list's members with its smallest one.
     leaders = posted.groupBy("value").agg(F.min(F.struct("a", "n_shingles")).alias("l")).select("value", F.col("l.a").alias("b"), F.col("l.n_shingles").alias("m"))
     pairs = posted.join(leaders, "value").where((F.col("a") != F.col("b")) & _alike(percent)).select("a", "b").distinct()
-    links = checkpointed(_confirmed(pairs, docs, shingle, percent))
+    links = checkpointed(_confirmed(_colliding(pairs, signed), docs, shingle, percent))
 
     # Lists whose members are all connected by now are skipped.
     groups = components(links).withColumnRenamed("node", "a")
