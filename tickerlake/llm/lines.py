@@ -26,39 +26,41 @@ EDITS = 2
 MIN_CHARS = 30
 #: Lines under one segment that are still compared one by one, and how often a segment's surroundings are cut again.
 CROWD, LEVELS = 64, 4
+#: Lengths are rounded down to a multiple of this before segments are cut, so that lines of about the same length share them.
+LENGTH_STEP = 4
+#: Bytes of a character in UTF-32, where any part of a line is found without reading what stands before it.
+_CHAR = 4
 #: Shorter lines without a letter or digit, such as blank ones, brackets and rules, shape the text and stay.
 _WORD = r"[\p{L}\p{N}]"
 
 
-def _segment(size: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of a segment of a line of that size; the last ones take what doesn't divide."""
-    count = edits + 1
-    short = count - size % count
-    each = F.floor(size / count).cast("int")
-    return each * number + F.greatest(F.lit(0), number - short), each + (number >= short).cast("int")
-
-
-def _key(line: Column, size: Column, number: int, shift: int, edits: int) -> Column:
-    start, length = _segment(size, number, edits)
-    return F.xxhash64(size, F.lit(number), F.substring(line, start + shift + 1, length))
+def _segment_keys(edits: int) -> Column:
+    """Keys of the segments that a line (chars, size) holds itself, then of those that a line within ``edits`` edits of it may hold.
 
+    Some segment i has at most i edits before it and edits - i after it, so it is
+    looked for near its distance from the nearer end. A line may be in the next
+    lower class of lengths than one that is a little longer; such keys are null
+    where both are in the same class.
+    """
 
-def _own_keys(edits: int) -> Column:
-    return F.array(*(_key(F.col("line"), F.col("size"), i, 0, edits) for i in range(edits + 1)))
+    def key(length: Column, i: int, shift: int) -> Column:
+        part = F.floor(length / (edits + 1)).cast("int")
+        start = part * i if 2 * i <= edits else F.col("size") - part * (edits + 1 - i)
+        return F.xxhash64(length, F.lit(i), F.substring("chars", (start + shift) * _CHAR + 1, part * _CHAR))
 
+    own, lower = F.col("length"), F.col("lower")
+    shifts = [(i, s) for i in range(edits + 1) for s in range(-min(i, edits - i), min(i, edits - i) + 1)]
+    held = [key(own, i, 0) for i in range(edits + 1)]
+    return F.array(*held, *(key(own, i, s) for i, s in shifts if s), *(F.when(lower < own, key(lower, i, s)) for i, s in shifts))
 
-def _looked_up(edits: int) -> Column:
-    """Where segments of lines that are as long or a little shorter can be in this line.
 
-    With i segments before and edits - i after it, no more edits than that can
-    have moved a segment from either side.
-    """
-    keys = []
-    for less in range(edits + 1):
-        for i in range(edits + 1):
-            for shift in range(max(-i, less - edits + i), min(i, less + edits - i) + 1):
-                keys.append(_key(F.col("line"), F.col("size") - less, i, shift, edits))
-    return F.array(*keys)
+def _sharing(lines: DataFrame, edits: int) -> DataFrame:
+    """h of the lines (h, line, size) that share a segment with another line; all lines that are within ``edits`` edits of one are among them."""
+    step = max(LENGTH_STEP, edits)
+    classes = {"length": F.col("size") - F.col("size") % step, "lower": F.col("size") - edits - F.pmod(F.col("size") - edits, F.lit(step))}
+    keys = lines.withColumns({"chars": F.encode("line", "UTF-32"), **classes}).select("h", F.posexplode(_segment_keys(edits)).alias("at", "key")).where("key is not null")
+    held = keys.groupBy("key").agg(F.min("h").alias("x"), F.max("h").alias("y"), F.min("at").alias("at")).where((F.col("x") < F.col("y")) & (F.col("at") <= edits))
+    return checkpointed(keys.join(broadcast_if_small(checkpointed(held.select("key"))), "key", "left_semi").select("h").distinct())
 
 
 def _cut(lines: DataFrame, looking: bool, edits: int) -> DataFrame:
@@ -96,7 +98,8 @@ def _near(texts: DataFrame, edits: int) -> DataFrame:
 
     Each line comes out once at most for each key, however many others share it.
     """
-    whole = texts.select("h", "first", "line", _pair_parity(F.col("line")).alias("parity"), F.col("size").alias("chars"), F.lit(0).alias("key"), F.lit(0).alias("start"), F.lit(edits).alias("left"))
+    whole = checkpointed(texts.select("h", "first", "line", _pair_parity(F.col("line")).alias("parity"), F.col("size").alias("chars")))
+    whole = whole.withColumns({"key": F.lit(0), "start": F.lit(0), "left": F.lit(edits)})
     index = _cut(whole.withColumns({"size": F.col("chars"), "less": F.lit(0)}), False, edits)
     longer = whole.withColumn("less", F.explode(F.array(*map(F.lit, range(edits + 1)))))
     looked = _cut(longer.withColumn("size", F.col("chars") - F.col("less")), True, edits)
@@ -146,14 +149,8 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     """
     long_lines = _lines(docs).where(F.col("size") >= min_chars)
     place = F.struct("doc_id", "at")
-    keys = (_own_keys(edits).alias("own"), _looked_up(edits).alias("other"))
-    known = long_lines.select("h", *keys).groupBy("h").agg(F.any_value("own").alias("own"), F.any_value("other").alias("other"))
-    # First, which lines share a segment with another at all; only those need their texts.
-    index, looked = known.select(F.explode("own").alias("key"), "h"), known.select(F.explode("other").alias("key2"), F.col("h").alias("h2"))
-    other_line = (F.col("key") == F.col("key2")) & (F.col("h") != F.col("h2"))
-    held = checkpointed(index.join(looked, other_line, "left_semi").distinct())
-    looking = long_lines.select(F.col("h").alias("h2"), F.explode(_looked_up(edits)).alias("key2")).join(broadcast_if_small(held), other_line, "left_semi")
-    some = checkpointed(held.select("h").union(looking.select("h2")).distinct())
+    # Few lines share a segment with another at all; only those need their texts.
+    some = _sharing(long_lines, edits)
     texts = long_lines.join(broadcast_if_small(some), "h", "left_semi").groupBy("h").agg(F.min(place).alias("first"), F.any_value("line").alias("line"), F.any_value("size").alias("size"))
     near = _near(texts, edits)
 
