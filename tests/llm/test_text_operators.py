@@ -114,6 +114,20 @@ def test_lines_of_one_template_are_compared_as_by_hand(spark, monkeypatch):
     assert 20 < sum(near) < 140
 
 
+def test_altered_lines_of_any_length_are_found(spark):
+    # Invented lines of random letters, each followed by a copy with two edits anywhere, ends included.
+    chance, made = random.Random(7), []
+    for i in range(400):
+        line = "".join(chance.choices("abcdefghijklmnopqrstuvwxyzé漢", k=32 + i % 30))
+        copy = line
+        for _ in range(2):
+            at = chance.choice([0, len(copy) - 1, chance.randrange(len(copy))])
+            copy = copy[:at] + chance.choice(["", "x", copy[at] + "y", "z" + copy[at]]) + copy[at + 1 :]
+        made += [line, copy] if i % 2 else [copy, line]
+    found = rows(lines.repeated_lines(spark.createDataFrame([(i, t, None) for i, t in enumerate(made)], SCHEMA)))
+    assert [found[i]["removed"] for i in range(len(made))] == [[], [0]] * 400
+
+
 def test_columns_named_like_ours_stay(spark):
     frame = spark.createDataFrame([(1, "a line\nb line", 5, "x"), (2, "b line\nc line", 6, None)], "doc_id long, text string, lines int, removed string")
     kept = lines.without_repeated_lines(frame)
