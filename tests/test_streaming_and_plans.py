@@ -75,6 +75,22 @@ def test_stream_monitors_resume_without_double_counting(spark):
     assert [(r["symbol"], r["date"], float(r["close"])) for r in bar] == [("A", D3, 102.0)]
 
 
+def stored_as_files(spark, files):
+    """A folder of tables whose feed is a folder of ``files`` files. All rows are made up."""
+    root = tempfile.mkdtemp(prefix="tables-")
+    rows = [r for _, landed in landing_files(spark) for r in landed]
+    feed_rows(spark, rows).repartition(files).write.parquet(table_path(root, "bar_feed"))
+    watch_a(spark).write.parquet(table_path(root, "watchlist"))
+    spark.createDataFrame([], schemas.BRONZE).write.parquet(table_path(root, "price_history"))
+    return root
+
+
+def test_streams_take_a_feed_stored_as_many_files(spark):
+    root = stored_as_files(spark, 3)
+    assert [(r["landing_date"], r["rows"]) for r in jobs.streaming_dq_monitor(spark, root).collect()] == [(dt.date(2024, 6, 1), 6)]
+    assert sorted((r["date"], float(r["close"])) for r in jobs.incremental_ingest(spark, root).collect()) == [(D1, 100.0), (D2, 101.0), (D3, 102.0)]
+
+
 def test_views_follow_the_stored_table(spark):
     bronze = fresh_bronze(spark, [(D1, "A", "100")])
     view = marts.publish_views(spark, bronze.path)

@@ -62,6 +62,12 @@ def _normalized_feed(spark: SparkSession, folder: str, listed_only: bool = True)
     return ingest.normalize_delivery(feed, keep=("batch_id", "received_at"))
 
 
+def _feed_landing(folder: str) -> str:
+    """Where a stream finds the landed feed, be it one file or a folder of files: a pattern matches both."""
+    head, name = tables.table_path(folder, "bar_feed").rsplit("/", 1)
+    return f"{head}/{{{name}}}"
+
+
 def _profile(spark: SparkSession, folder: str, approximate: bool = False) -> DataFrame:
     return quality.batch_profile(tables.bar_feed(spark, folder), tables.fetch_batches(spark, folder), approximate)
 
@@ -556,7 +562,7 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream-ingest")
     bronze = _working_bronze(spark, folder, "stream-ingest", run)
     stream_ingest.incremental_ingest(
-        spark, folder, tables.watchlist(spark, folder), bronze, f"{run}/_checkpoint", glob="bar_feed.parquet"
+        spark, _feed_landing(folder), tables.watchlist(spark, folder), bronze, f"{run}/_checkpoint"
     )
     return bronze.read()
 
@@ -565,7 +571,7 @@ def streaming_dq_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Running quality counts per landing day from a stream of feed files."""
     run = new_run_dir(spark, "stream-dq")
     sink = SnapshotTable(spark, f"{run}/landing_quality")
-    return monitors.dq_monitor(spark, folder, sink, f"{run}/_checkpoint", glob="bar_feed.parquet")
+    return monitors.dq_monitor(spark, _feed_landing(folder), sink, f"{run}/_checkpoint")
 
 
 def streaming_latest_bar(spark: SparkSession, folder: str) -> DataFrame:
