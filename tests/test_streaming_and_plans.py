@@ -89,6 +89,7 @@ def test_streams_take_a_feed_stored_as_many_files(spark):
     root = stored_as_files(spark, 3)
     assert [(r["landing_date"], r["rows"]) for r in jobs.streaming_dq_monitor(spark, root).collect()] == [(dt.date(2024, 6, 1), 6)]
     assert sorted((r["date"], float(r["close"])) for r in jobs.incremental_ingest(spark, root).collect()) == [(D1, 100.0), (D2, 101.0), (D3, 102.0)]
+    assert [tuple(r) for r in jobs.streaming_latest_bar(spark, root).collect()] == [("A", D3, D("102.0000"))]
 
 
 def test_views_follow_the_stored_table(spark):

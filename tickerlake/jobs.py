@@ -579,7 +579,7 @@ def streaming_latest_bar(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream-latest")
     sink = SnapshotTable(spark, f"{run}/latest_bar")
     return monitors.latest_bar_monitor(
-        spark, folder, tables.watchlist(spark, folder), sink, f"{run}/_checkpoint", glob="bar_feed.parquet"
+        spark, _feed_landing(folder), tables.watchlist(spark, folder), sink, f"{run}/_checkpoint"
     )
 
 
