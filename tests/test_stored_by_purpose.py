@@ -79,3 +79,10 @@ def test_correlations_across_blocks(spark, monkeypatch):
     for name, pairs in expected.items():
         assert [p[1:] for p in found[name]] == [p[1:] for p in pairs]
         assert np.allclose([p[0] for p in found[name]], [p[0] for p in pairs], atol=1e-12)
+
+
+def test_bars_are_not_copied_for_each_pair_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "BLOCK", 2)
+    found = correlation.correlated_stocks(spark.createDataFrame(series_rows(), schemas.STAGED))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "explode" not in plan
