@@ -16,7 +16,7 @@ from tests.test_indicators import series_rows
 from tests.test_loads import D1, feed_rows
 from tickerlake import schemas
 from tickerlake.operators import correlation
-from tickerlake.plans import models
+from tickerlake.plans import history, models
 from tickerlake.sources.by_symbol import SymbolStore
 from tickerlake.sources.summaries import BatchSummaries
 
@@ -86,3 +86,14 @@ def test_bars_are_not_copied_for_each_pair_of_blocks(spark, monkeypatch):
     found = correlation.correlated_stocks(spark.createDataFrame(series_rows(), schemas.STAGED))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" in plan and "explode" not in plan
+
+
+def test_reports_share_a_series_until_a_bar_is_replaced_or_inserted(spark):
+    day = [dt.date(2024, 1, d) for d in range(1, 8)]
+    # Bars known from report a to b. Report 4 finds the bar of day 1 replaced, report 6 one of day 4 added late.
+    known = [(day[0], 1, 3, True, 10), (day[1], 1, 7, False, 20), (day[2], 2, 7, False, 30), (day[0], 4, 7, False, 11), (day[4], 5, 7, False, 50), (day[3], 6, 7, False, 40)]
+    rows = spark.createDataFrame([("A", d, a, b, replaced, *[close] * 5) for d, a, b, replaced, close in known], "symbol string, date date, a int, b int, replaced boolean, open int, high int, low int, close int, volume int")
+    found = {}
+    for r in history._series(rows, 7).orderBy("first", "date").collect():
+        found.setdefault((r["first"], r["end"]), []).append((r["close"], r["start"]))
+    assert found == {(1, 3): [(10, 1), (20, 1), (30, 2)], (4, 5): [(11, 4), (20, 4), (30, 4), (50, 5)], (6, 7): [(11, 6), (20, 6), (30, 6), (40, 6), (50, 6)]}

@@ -52,22 +52,22 @@ def stg_stock_prices(bronze: DataFrame) -> DataFrame:
     return stg_filter(stg_cast(bronze))
 
 
-def int_daily_returns(staged: DataFrame) -> DataFrame:
-    """Intermediate model: staged bars plus return, moving means and 20-bar deviation."""
+def int_daily_returns(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Intermediate model: staged bars plus return, moving means and 20-bar deviation; ``keep`` names further columns to pass on."""
     return (
         staged.transform(ind.add_daily_return)
         .transform(ind.add_moving_averages)
-        .select(schemas.INTERMEDIATE_COLUMNS)
+        .select(*schemas.INTERMEDIATE_COLUMNS, *keep)
     )
 
 
-def indicators_from_intermediate(intermediate: DataFrame) -> DataFrame:
-    return ind.add_indicators(intermediate).select(schemas.INDICATOR_COLUMNS)
+def indicators_from_intermediate(intermediate: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return ind.add_indicators(intermediate).select(*schemas.INDICATOR_COLUMNS, *keep)
 
 
-def mart_technical_indicators(staged: DataFrame) -> DataFrame:
-    """Indicator mart over staged bars: 17 columns, one row per bar."""
-    return indicators_from_intermediate(int_daily_returns(staged))
+def mart_technical_indicators(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Indicator mart over staged bars: 17 columns, one row per bar; ``keep`` names further columns to pass on."""
+    return indicators_from_intermediate(int_daily_returns(staged, keep), keep)
 
 
 def sector_join(rows: DataFrame, sectors: DataFrame) -> DataFrame:
